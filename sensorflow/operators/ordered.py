@@ -60,3 +60,27 @@ def running_max(df: DataFrame, keys: list[str], order_col: str, value_col: str,
                .rangeBetween(Window.unboundedPreceding, frame_end))
     local = F.max(value_col).over(local_w)
     return joined.withColumn(out, F.greatest(local, F.col("_carry"))).drop("_blk", "_carry")
+
+
+def running_count_and_sum(df: DataFrame, keys: list[str], order_col: str, value_col: str,
+                          count_out: str, sum_out: str, position: str = "position",
+                          block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per row: its 1-based ``position``, and the count and sum of non-null ``value_col``
+    over the key's rows at or before it (ties on ``order_col`` taken one by one)."""
+    rows = df.withColumn("_blk", _block(order_col, block_size))
+    summary = rows.groupBy(*keys, "_blk").agg(
+        F.count(F.lit(1)).alias("_c"), F.count(value_col).alias("_n"), F.sum(value_col).alias("_s"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary.select(
+        *keys, "_blk",
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_oc"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_on"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_os"))
+    joined = null_safe_join(rows, offsets, list(keys) + ["_blk"])
+    local = Window.partitionBy(*keys, "_blk").orderBy(order_col)
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (joined
+            .withColumn(position, (F.row_number().over(local) + F.col("_oc")).cast("bigint"))
+            .withColumn(count_out, (F.count(value_col).over(upto) + F.col("_on")).cast("bigint"))
+            .withColumn(sum_out, F.coalesce(F.sum(value_col).over(upto), F.lit(0.0)) + F.col("_os"))
+            .drop("_blk", "_oc", "_on", "_os"))

@@ -121,17 +121,26 @@ def _time_us(time_col: str) -> Column:
     return F.unix_micros(F.col(time_col))
 
 
-def session_agg(df: DataFrame, keys: list[str], time_col: str, gap_s: float,
-                partials: list[Partial]) -> DataFrame:
-    """One row per (keys, session): ``session_start``, ``session_end`` and the merged partials.
-
-    Rows with a null time are left out.  Null keys form a key of their own.
-    """
+def time_buckets(df: DataFrame, keys: list[str], time_col: str, gap_s: float,
+                 partials: list[Partial]) -> DataFrame:
+    """Step 1: per (keys, gap-wide bucket) the first and last time and the row partials."""
     gap_us = int(round(gap_s * MICROS))
     t = _time_us(time_col)
     rows = df.where(F.col(time_col).isNotNull())
-    buckets = rows.groupBy(*keys, F.floor(t / F.lit(gap_us)).alias("_b")).agg(
+    return rows.groupBy(*keys, F.floor(t / F.lit(gap_us)).alias("_b")).agg(
         F.min(t).alias("_lo"), F.max(t).alias("_hi"), *[p.row_agg() for p in partials])
+
+
+def rekey_buckets(buckets: DataFrame, keys: list[str], partials: list[Partial]) -> DataFrame:
+    """Merge buckets that share new ``keys`` (e.g. devices of one owner) and bucket."""
+    return buckets.groupBy(*keys, "_b").agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), *[p.merge_agg() for p in partials])
+
+
+def sessions_from_buckets(buckets: DataFrame, keys: list[str], gap_s: float,
+                          partials: list[Partial]) -> DataFrame:
+    """Steps 2 and 3 on per-bucket rows from :func:`time_buckets`."""
+    gap_us = int(round(gap_s * MICROS))
     chained = _bucket_sessions(buckets, keys, gap_us)
     sessions = chained.groupBy(*keys, "_sid").agg(
         F.min("_lo").alias("_start"), F.max("_hi").alias("_last"), *[p.merge_agg() for p in partials])
@@ -142,6 +151,16 @@ def session_agg(df: DataFrame, keys: list[str], time_col: str, gap_s: float,
         *[p.name for p in partials])
 
 
+def session_agg(df: DataFrame, keys: list[str], time_col: str, gap_s: float,
+                partials: list[Partial]) -> DataFrame:
+    """One row per (keys, session): ``session_start``, ``session_end`` and the merged partials.
+
+    Rows with a null time are left out.  Null keys form a key of their own.
+    """
+    buckets = time_buckets(df, keys, time_col, gap_s, partials)
+    return sessions_from_buckets(buckets, keys, gap_s, partials)
+
+
 def assign_sessions(df: DataFrame, keys: list[str], time_col: str, gap_s: float) -> DataFrame:
     """Every row with a time, plus the ``session_start`` and ``session_end`` it falls in.
 
