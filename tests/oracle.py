@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 
 import duckdb
@@ -42,6 +43,8 @@ def _scalar(v):
         return int(pd.Timestamp(v).value // 1000)
     if isinstance(v, datetime.date):
         return int(pd.Timestamp(v).value // 1000)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_scalar(x) for x in v)
     return v
@@ -61,7 +64,8 @@ def _sort_key(row) -> tuple:
 
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     pdf = _normalize(pdf[list(columns)])
-    rows = [tuple(None if (x is pd.NaT) else x for x in r) for r in pdf.itertuples(index=False)]
+    rows = [tuple(None if (x is pd.NaT or x is pd.NA) else x for x in r)
+            for r in pdf.itertuples(index=False)]
     rows.sort(key=_sort_key)
     return rows
 
@@ -81,13 +85,22 @@ def _close(a, b, rel: float) -> bool:
     return a == b or (hasattr(a, "item") and a.item() == b) or str(a) == str(b)
 
 
+def _py_rows(rows) -> list[tuple]:
+    out = [tuple(_scalar(v) for v in r) for r in rows]
+    out.sort(key=_sort_key)
+    return out
+
+
 def assert_matches(spark_df, con, sql: str, rel: float = 1e-9, columns=None):
-    """Same multiset of rows (floats to a relative tolerance), same column names."""
-    got = spark_df.toPandas()
-    want = con.sql(sql).df()
+    """Same multiset of rows (floats to a relative tolerance), same column names.
+
+    Both sides are compared as Python values, so NULL and NaN stay distinct.
+    """
     columns = list(columns or spark_df.columns)
-    assert list(want.columns) == columns, (list(want.columns), columns)
-    g, w = rows_of(got, columns), rows_of(want, columns)
+    rel_sql = con.sql(sql)
+    assert list(rel_sql.columns) == columns, (list(rel_sql.columns), columns)
+    g = _py_rows(tuple(r) for r in spark_df.select(*columns).collect())
+    w = _py_rows(rel_sql.fetchall())
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     bad = [(x, y) for x, y in zip(g, w) if not all(_close(a, b, rel) for a, b in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
