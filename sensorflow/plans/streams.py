@@ -13,9 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorflow import schemas
+from sensorflow.functions.envelope import attribute_value
+from sensorflow.functions.time import event_time
+from sensorflow.operators.aggregates import cap_mean, mean_or_nan
+from sensorflow.plans.notifications import _NUM, _PARSED, _STR
 from sensorflow.session import work_path
-from sensorflow.sources.readings import read_readings
+from sensorflow.sources.notifications import read_notifications
+from sensorflow.sources.readings import non_blank_key, read_readings
+from sensorflow.streaming import ingest, state
 from sensorflow.streaming.replay import END_MARKER_KEY, replay_stream, stage_table
+from sensorflow.streaming.sessions import arrival_sliding_means, streaming_session_agg
 from sensorflow.streaming.sinks import latest_per_key, read_log, run_append, run_update_log, use_rocksdb
 from sensorflow.streaming.windows import arrival_window_means
 
@@ -26,6 +34,12 @@ WINDOW_MEANS = T.StructType([
 
 
 def _not_marker(df: DataFrame, key: str = "device_id") -> DataFrame:
+    """Drop the end-of-replay marker's results.
+
+    Applied to what the sink wrote, never inside the streaming query: there
+    the optimizer could push the filter below the watermark, and the marker
+    would no longer close the last windows.
+    """
     return df.where(F.col(key).isNull() | (F.col(key) != F.lit(END_MARKER_KEY)))
 
 
@@ -66,6 +80,175 @@ def emit_on_interval(spark: SparkSession, tables_dir: str, trigger: dict | None
     return latest_per_key(read_log(spark, log, WINDOW_MEANS), ["device_id", "window_start"])
 
 
+def _replayed_notifications(spark, tables_dir, end_marker) -> DataFrame:
+    use_rocksdb(spark)
+    landed = stage_table(spark, read_notifications(spark, tables_dir), "notifications",
+                         end_marker=end_marker)
+    return replay_stream(spark, landed, "notifications")
+
+
+def land_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notification stream landed unchanged, exactly once, into a checkpointed table."""
+    stream = _replayed_notifications(spark, tables_dir, end_marker=False)
+    sink, ckpt = work_path(spark, "landed-notifications"), work_path(spark, "landed-notifications-ckpt")
+    run_append(ingest.landed_notifications(stream), sink, ckpt)
+    return spark.read.schema(schemas.NOTIFICATIONS).parquet(sink)
+
+
+HISTORY = T.StructType(list(schemas.READINGS.fields) + [
+    T.StructField("event_time", T.TimestampType()), T.StructField("date", T.DateType())])
+
+
+def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading appended to a date-partitioned history, read back in seq order."""
+    stream = _replayed_readings(spark, tables_dir, end_marker=False)
+    sink, ckpt = work_path(spark, "reading-history"), work_path(spark, "reading-history-ckpt")
+    run_append(ingest.history_rows(stream), sink, ckpt, partition_by=["date"])
+    return spark.read.schema(HISTORY).parquet(sink).select(*HISTORY.fieldNames()).orderBy("seq")
+
+
+INGESTED = T.StructType([
+    T.StructField("note_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("subscription_id", T.StringType()), T.StructField("device_id", T.StringType()),
+    T.StructField("device_type", T.StringType()),
+    *[T.StructField(m, T.DoubleType()) for m in schemas.MEASURES],
+    T.StructField("event_time", T.TimestampType()), T.StructField("date", T.DateType())])
+
+
+def notification_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings from each valid body's first entity, appended to a date-partitioned table.
+
+    Malformed bodies go to a quarantine table by a second query over the same
+    landing folder; each query has its own checkpoint.
+    """
+    use_rocksdb(spark)
+    landed = stage_table(spark, read_notifications(spark, tables_dir), "notifications")
+    sink, ckpt = work_path(spark, "ingested-readings"), work_path(spark, "ingested-readings-ckpt")
+    run_append(ingest.typed_first_entities(replay_stream(spark, landed, "notifications")), sink, ckpt,
+               partition_by=["date"])
+    q_sink, q_ckpt = work_path(spark, "ingest-quarantine"), work_path(spark, "ingest-quarantine-ckpt")
+    run_append(ingest.malformed_notifications(replay_stream(spark, landed, "notifications")), q_sink, q_ckpt)
+    return spark.read.schema(INGESTED).parquet(sink).select(*INGESTED.fieldNames())
+
+
+SESSION_MEANS = T.StructType([
+    T.StructField("device_id", T.StringType()), T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()), T.StructField("n", T.LongType()),
+    T.StructField("mean_temperature", T.DoubleType())])
+
+FLEET_SESSIONS = T.StructType(SESSION_MEANS.fields[1:])
+
+
+def live_session_monitor(spark: SparkSession, tables_dir: str, cap: float = 500.0,
+                         max_lateness_s: float = 7 * 86_400) -> DataFrame:
+    """Fleet-wide mean temperature in 10 s sessions from the notification stream, capped at ``cap``."""
+    stream = _replayed_notifications(spark, tables_dir, end_marker=True)
+    first = ingest.typed_first_entities(stream).where(F.col("temperature").isNotNull())
+    first = first.withColumn("_marker", F.col("device_id") == F.lit("end-of-replay"))
+    sessions = streaming_session_agg(
+        first, [], "event_time", 10, max_lateness_s,
+        [F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("_mean"),
+         F.max(F.col("_marker").cast("int")).alias("_m")])
+    out = sessions.where(F.col("_m") == 0).select(
+        "session_start", "session_end", "n", cap_mean("_mean", cap).alias("mean_temperature"))
+    sink, ckpt = work_path(spark, "live-sessions"), work_path(spark, "live-sessions-ckpt")
+    run_append(out, sink, ckpt)
+    return spark.read.schema(FLEET_SESSIONS).parquet(sink)
+
+
+def _timed_stream(stream: DataFrame) -> DataFrame:
+    return stream.withColumn("event_time", event_time("timestamp"))
+
+
+def late_corrected_session_means(spark: SparkSession, tables_dir: str,
+                                 lateness_s: float = 86_400) -> DataFrame:
+    """Per-device 600 s session means over rows that arrived within the allowed lateness."""
+    stream = _timed_stream(_replayed_readings(spark, tables_dir, end_marker=True))
+    out = streaming_session_agg(stream, ["device_id"], "event_time", 600, lateness_s,
+                                [F.count("temperature").alias("n"),
+                                 mean_or_nan("temperature").alias("mean_temperature")])
+    sink, ckpt = work_path(spark, "late-sessions"), work_path(spark, "late-sessions-ckpt")
+    run_append(out, sink, ckpt)
+    return _not_marker(spark.read.schema(SESSION_MEANS).parquet(sink))
+
+
+REPORT = T.StructType([
+    T.StructField("metric", T.StringType()), T.StructField("device_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType())])
+
+
+def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float = 86_400) -> DataFrame:
+    """Streaming node report: final sliding temperature means and session pressure means.
+
+    One streaming query per metric, both over the same landing folder, each
+    with its own checkpoint; the results are read back and tagged by metric.
+    """
+    use_rocksdb(spark)
+    landed = stage_table(spark, read_readings(spark, tables_dir), "readings", end_marker=True)
+
+    def keyed():
+        s = _timed_stream(replay_stream(spark, landed, "readings"))
+        marker = F.col("device_id") == F.lit(END_MARKER_KEY)
+        return s.where(non_blank_key("device_id") & (F.col("seq").isNotNull() | marker))
+
+    temp = arrival_sliding_means(keyed(), "device_id", "temperature", 20, 5, lateness_s)
+    press = streaming_session_agg(keyed(), ["device_id"], "event_time", 600, lateness_s,
+                                  [F.count("pressure").alias("n"), mean_or_nan("pressure").alias("mean")])
+    t_sink, t_ckpt = work_path(spark, "report-temperature"), work_path(spark, "report-temperature-ckpt")
+    p_sink, p_ckpt = work_path(spark, "report-pressure"), work_path(spark, "report-pressure-ckpt")
+    run_append(temp, t_sink, t_ckpt)
+    run_append(press.withColumnRenamed("session_start", "window_start")
+               .withColumnRenamed("session_end", "window_end"), p_sink, p_ckpt)
+    fields = REPORT.fields[1:]
+    t = spark.read.schema(T.StructType(fields)).parquet(t_sink).select(F.lit("temperature").alias("metric"), "*")
+    p = spark.read.schema(T.StructType(fields)).parquet(p_sink).select(F.lit("pressure").alias("metric"), "*")
+    return _not_marker(t.unionByName(p))
+
+
+LATEST_STATE = T.StructType([
+    T.StructField("device_id", T.StringType()), T.StructField("readings_seen", T.LongType()),
+    T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType()),
+    T.StructField("last_seq", T.LongType()), T.StructField("temperature", T.DoubleType()),
+    T.StructField("pressure", T.DoubleType()), T.StructField("humidity", T.DoubleType())])
+
+
+def latest_state(readings: DataFrame) -> DataFrame:
+    """Per device: readings seen, first and last event time, and the latest reading's values.
+
+    The latest reading is the greatest (event time, seq); an older late row
+    changes the counts and first_seen but not the latest values.
+    """
+    r = _timed_stream(readings).where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
+    agg = r.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings_seen"), F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        F.max(F.struct("event_time", "seq", "temperature", "pressure", "humidity")).alias("_l"))
+    return agg.select("device_id", "readings_seen", "first_seen", "last_seen",
+                      F.col("_l.seq").alias("last_seq"), F.col("_l.temperature").alias("temperature"),
+                      F.col("_l.pressure").alias("pressure"), F.col("_l.humidity").alias("humidity"))
+
+
+def device_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current-state row per device, upserted as readings arrive.
+
+    Each micro-batch's changed device rows are written under their batch id;
+    the state table is the latest row per device.
+    """
+    stream = _replayed_readings(spark, tables_dir, end_marker=False)
+    log, ckpt = work_path(spark, "device-state-log"), work_path(spark, "device-state-ckpt")
+    run_update_log(latest_state(stream), log, ckpt)
+    return latest_per_key(read_log(spark, log, LATEST_STATE), ["device_id"])
+
+
+def dedupe_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming removal of repeated readings, each remembered for one day after it arrives."""
+    stream = _replayed_readings(spark, tables_dir, end_marker=False)
+    sink, ckpt = work_path(spark, "deduped-readings"), work_path(spark, "deduped-readings-ckpt")
+    run_append(state.dedupe_within(stream), sink, ckpt)
+    return spark.read.schema(schemas.READINGS).parquet(sink)
+
+
 # ---------------------------------------------------------------- oracle SQL
 def _arrival_sql(size_s: int, lateness_s: int) -> str:
     size = size_s * 1_000_000
@@ -82,3 +265,79 @@ FROM r WHERE ra <= ws + {size} + {late} GROUP BY device_id, ws"""
 ON_TIME_WINDOW_MEANS_SQL = _arrival_sql(20, 0)
 LATE_CORRECTED_WINDOW_MEANS_SQL = _arrival_sql(20, 86_400)
 EMIT_ON_INTERVAL_SQL = _arrival_sql(11, 1)
+
+LAND_NOTIFICATIONS_SQL = "SELECT note_id, received_at, service, service_path, content_type, body FROM notifications"
+
+READING_HISTORY_SQL = """
+SELECT *, make_timestamp(CAST(round("timestamp" * 1000000) AS BIGINT)) AS event_time,
+       CAST(coalesce(make_timestamp(CAST(round("timestamp" * 1000000) AS BIGINT)), received_at) AS DATE) AS date
+FROM readings"""
+
+_LATE_SESSIONS = """
+WITH r AS (SELECT {key}, CAST(round("timestamp" * 1000000) AS BIGINT) AS us, {value} AS v
+           FROM readings WHERE "timestamp" IS NOT NULL AND {where}
+             AND epoch_us(received_at) <= CAST(round("timestamp" * 1000000) AS BIGINT) + {gap} + {late}),
+f AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY {key} ORDER BY us) < {gap} THEN 0 ELSE 1 END AS nf
+      FROM r),
+s AS (SELECT *, sum(nf) OVER (PARTITION BY {key} ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT {key}, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + {gap}) AS session_end,
+       count(v) AS n, coalesce(avg(v), 'NaN'::DOUBLE) AS {mean}
+FROM s GROUP BY {key}, sid"""
+
+LATE_CORRECTED_SESSION_MEANS_SQL = _LATE_SESSIONS.format(
+    key="device_id", value="temperature", where="TRUE", gap=600_000_000, late=86_400_000_000,
+    mean="mean_temperature")
+
+LATEST_STATE_SQL = """
+WITH r AS (SELECT *, make_timestamp(CAST(round("timestamp" * 1000000) AS BIGINT)) AS et FROM readings
+           WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL),
+l AS (SELECT device_id, arg_max(struct_pack(seq, temperature, pressure, humidity), struct_pack(et, seq)) AS x,
+             count(*) AS readings_seen, min(et) AS first_seen, max(et) AS last_seen FROM r GROUP BY 1)
+SELECT device_id, readings_seen, first_seen, last_seen, x.seq AS last_seq, x.temperature AS temperature,
+       x.pressure AS pressure, x.humidity AS humidity FROM l"""
+
+DEVICE_LATEST_STATE_SQL = LATEST_STATE_SQL
+
+_NODE_PRESSURE = _LATE_SESSIONS.format(
+    key="device_id", value="pressure", where="device_id IS NOT NULL AND device_id <> ''",
+    gap=600_000_000, late=86_400_000_000, mean="mean")
+
+NODE_REPORT_STREAM_SQL = f"""
+WITH r AS (SELECT device_id, temperature, epoch_us(received_at) AS ra,
+                  CAST(round("timestamp" * 1000000) AS BIGINT) AS us FROM readings
+           WHERE "timestamp" IS NOT NULL AND device_id IS NOT NULL AND device_id <> ''),
+w AS (SELECT device_id, temperature, ra, (us // 5000000 - i) * 5000000 AS ws FROM r CROSS JOIN range(4) AS t(i))
+SELECT 'temperature' AS metric, device_id, make_timestamp(ws) AS window_start,
+       make_timestamp(ws + 20000000) AS window_end, count(temperature) AS n,
+       coalesce(avg(temperature), 'NaN'::DOUBLE) AS mean
+FROM w WHERE ra <= ws + 20000000 + 86400000000 GROUP BY device_id, ws
+UNION ALL
+SELECT 'pressure', device_id, session_start, session_end, n, mean FROM ({_NODE_PRESSURE})"""
+
+_FIRST = _PARSED + f""",
+fe AS (SELECT note_id, received_at, {_STR.format(x="json_extract(j, '$.subscriptionId')")} AS subscription_id,
+              json_extract(j, '$.data[0]') AS ent
+       FROM v WHERE valid AND coalesce(json_array_length(j, '$.data'), 0) > 0),
+typed AS (SELECT note_id, received_at, subscription_id,
+                 {_STR.format(x="json_extract(ent, '$.id')")} AS device_id,
+                 {_STR.format(x="json_extract(ent, '$.type')")} AS device_type,
+                 {_NUM.format(x="json_extract(ent, '$.co.value')")} AS co,
+                 {_NUM.format(x="json_extract(ent, '$.co2.value')")} AS co2,
+                 {_NUM.format(x="json_extract(ent, '$.humidity.value')")} AS humidity,
+                 {_NUM.format(x="json_extract(ent, '$.pressure.value')")} AS pressure,
+                 {_NUM.format(x="json_extract(ent, '$.temperature.value')")} AS temperature,
+                 {_NUM.format(x="json_extract(ent, '$.wind_speed.value')")} AS wind_speed,
+                 coalesce(make_timestamp(CAST(round({_NUM.format(x="json_extract(ent, '$.timestamp.value')")}
+                                                   * 1000000) AS BIGINT)), received_at) AS event_time
+          FROM fe)"""
+
+NOTIFICATION_INGEST_SQL = _FIRST + """
+SELECT *, CAST(event_time AS DATE) AS date FROM typed"""
+
+LIVE_SESSION_MONITOR_SQL = _FIRST + """,
+r AS (SELECT epoch_us(event_time) AS us, temperature AS v FROM typed WHERE temperature IS NOT NULL),
+f AS (SELECT *, CASE WHEN us - lag(us) OVER (ORDER BY us) < 10000000 THEN 0 ELSE 1 END AS nf FROM r),
+s AS (SELECT *, sum(nf) OVER (ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 10000000) AS session_end,
+       count(*) AS n, least(avg(v), 500.0) AS mean_temperature
+FROM s GROUP BY sid"""
