@@ -341,3 +341,39 @@ s AS (SELECT *, sum(nf) OVER (ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid FROM
 SELECT make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 10000000) AS session_end,
        count(*) AS n, least(avg(v), 500.0) AS mean_temperature
 FROM s GROUP BY sid"""
+
+
+FIRED = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("fired_at", T.TimestampType()),
+                      T.StructField("status", T.StringType()), T.StructField("cleared", T.LongType())])
+
+
+def expire_by_timer(spark: SparkSession, tables_dir: str, silence_s: float = 30,
+                    trigger_s: float = 2, max_wait_s: float = 600) -> DataFrame:
+    """Clear each device's bag after ``silence_s`` of wall-clock silence, emitting a 'fired' marker.
+
+    Processing-time timers fire only while the query runs, so over stored
+    data the query runs on a processing-time trigger until the backlog is
+    processed and one more silence period has passed, then stops.
+    """
+    import time
+
+    use_rocksdb(spark)
+    readings = read_readings(spark, tables_dir)
+    total = readings.count()
+    landed = stage_table(spark, readings, "readings", chunks=1)
+    fired = state.expire_on_silence(replay_stream(spark, landed, "readings"), silence_s)
+    sink, ckpt = work_path(spark, "expiry-markers"), work_path(spark, "expiry-markers-ckpt")
+    q = run_append(fired, sink, ckpt, trigger={"processingTime": f"{trigger_s} seconds"}, wait=False)
+    try:
+        deadline = time.time() + max_wait_s
+        while time.time() < deadline and q.exception() is None:
+            seen = sum(p["numInputRows"] for p in q.recentProgress)
+            if seen >= total:
+                break
+            time.sleep(trigger_s)
+        time.sleep(silence_s + 3 * trigger_s)
+    finally:
+        q.stop()
+    if q.exception():
+        raise q.exception()
+    return spark.read.schema(FIRED).parquet(sink)

@@ -8,7 +8,6 @@ only fills it in when it is unset, which is what local runs and tests want.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,9 +75,5 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique sub-folder of the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, unique (not yet existing) sub-folder of the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
