@@ -167,11 +167,20 @@ def owner_session_temperature(spark: SparkSession, tables_dir: str, gap_s: float
                     ratio_or_nan("_sum", "n").alias("mean_temperature"))
 
 
-def approx_distinct_devices_hourly(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active devices per UTC hour (HyperLogLog++)."""
+def approx_distinct_devices_hourly(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct active devices per UTC hour.
+
+    A mergeable HLL sketch per hour (built partially per input partition);
+    it counts small sets exactly and keeps the relative error near 0.8% at
+    ``lg_config_k`` = 14, far inside 5%.
+    """
     r = _keyed_timed(spark, tables_dir, "device_id", "event_time")
-    return r.groupBy(hour_start("event_time").alias("hour_start")).agg(
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("approx_devices"))
+    # The sketch ignores empty strings; a fixed prefix keeps the empty id countable
+    # without merging any two ids.
+    ids = F.concat(F.lit("#"), F.col("device_id"))
+    sketches = r.groupBy(hour_start("event_time").alias("hour_start")).agg(
+        F.hll_sketch_agg(ids, lg_config_k).alias("_s"))
+    return sketches.select("hour_start", F.hll_sketch_estimate("_s").cast("double").alias("approx_devices"))
 
 
 def approx_temperature_quantiles_site_day(spark: SparkSession, tables_dir: str,
