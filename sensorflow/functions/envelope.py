@@ -45,19 +45,25 @@ def parse_body(body) -> Column:
     return F.try_parse_json(_col(body))
 
 
+def _shape_ok(blanked: Column) -> Column:
+    trimmed = F.trim(blanked, F.lit(_WS))
+    return (trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
+            & ~F.regexp_like(blanked, F.lit(_AFTER_CLOSE))
+            & (_count_char(blanked, "{") == _count_char(blanked, "}")))
+
+
 def is_valid_envelope(body, parsed) -> Column:
-    """True for one JSON object whose ``data`` (if any) is an array; never null."""
+    """True for one JSON object whose ``data`` (if any) is an array; never null.
+
+    The blanked body is bound once (through a one-element ``transform``) and
+    then checked several ways, so the regex runs once per body.
+    """
     body, parsed = _col(body), _col(parsed)
     blanked = F.regexp_replace(body, F.lit(_STRING_LITERAL), F.lit('""'))
-    trimmed = F.trim(blanked, F.lit(_WS))
-    shape_ok = (
-        trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
-        & ~F.regexp_like(blanked, F.lit(_AFTER_CLOSE))
-        & (_count_char(blanked, "{") == _count_char(blanked, "}"))
-    )
+    shape_ok = F.get(F.transform(F.array(blanked), _shape_ok), 0)
     data = F.variant_get(parsed, "$.data", "variant")
     data_ok = data.isNull() | F.try_variant_get(parsed, "$.data", "array<variant>").isNotNull()
-    return F.when(parsed.isNull(), F.lit(False)).otherwise(F.coalesce(shape_ok & data_ok, F.lit(False)))
+    return F.when(parsed.isNull(), F.lit(False)).otherwise(F.coalesce(data_ok & shape_ok, F.lit(False)))
 
 
 def json_type(v) -> Column:

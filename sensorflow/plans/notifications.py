@@ -37,14 +37,18 @@ def notification_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_entities(p: DataFrame) -> DataFrame:
-    """Valid rows with at least one entity, with ``_e`` = data[0]."""
-    return p.where(F.col("valid") & (F.col("n_entities") > 0)).withColumn(
-        "_e", F.get(F.col("entities"), 0))
+    """Valid rows with at least one entity, with ``_e`` = data[0].
+
+    ``entities`` is null for malformed bodies, so exploding its first
+    element drops them and empty bodies without a filter -- a filter here
+    would be pushed below the parse and run it twice.
+    """
+    return p.select("*", F.explode(F.slice("entities", 1, 1)).alias("_e"))
 
 
 def all_entities(p: DataFrame) -> DataFrame:
     """One row per entity of each valid row, with its position ``pos`` and ``_e``."""
-    return p.where(F.col("valid")).select("*", F.posexplode("entities").alias("pos", "_e"))
+    return p.select("*", F.posexplode("entities").alias("pos", "_e"))
 
 
 def extract_first_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,10 +82,13 @@ def notification_validation_summary(spark: SparkSession, tables_dir: str) -> Dat
 
 def subscription_delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subscription and hour: valid notifications, entities, empty bodies, and status."""
-    p = _parsed(spark, tables_dir).where(F.col("valid"))
+    p = _parsed(spark, tables_dir)
+    # Counting only valid rows (instead of filtering first) keeps the parse from
+    # being duplicated into a pushed-down filter; groups of malformed rows only are dropped.
     stats = p.groupBy("subscription_id", hour_start("received_at").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("n_notes"), F.sum("n_entities").cast("bigint").alias("n_entities"),
-        F.count(F.when(F.col("n_entities") == 0, 1)).alias("n_empty"))
+        F.count(F.when(F.col("valid"), 1)).alias("n_notes"),
+        F.coalesce(F.sum("n_entities"), F.lit(0)).cast("bigint").alias("n_entities"),
+        F.count(F.when(F.col("n_entities") == 0, 1)).alias("n_empty")).where(F.col("n_notes") > 0)
     subs = read_table(spark, tables_dir, "subscriptions").select("subscription_id", "status")
     return stats.join(subs, "subscription_id", "left").select(
         "subscription_id", "hour_start", "status", "n_notes", "n_entities", "n_empty")

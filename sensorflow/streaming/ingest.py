@@ -34,7 +34,7 @@ INGEST_COLUMNS = ["note_id", "received_at", "subscription_id", "device_id", "dev
 def typed_first_entities(notifications: DataFrame) -> DataFrame:
     """One typed reading per valid notification with at least one entity, from ``data[0]``."""
     p = with_envelope(notifications.select("note_id", "received_at", "body"), "body")
-    p = p.where(F.col("valid") & (F.col("n_entities") > 0)).withColumn("_e", F.get(F.col("entities"), 0))
+    p = p.select("*", F.explode(F.slice("entities", 1, 1)).alias("_e"))
     out = p.select("note_id", "received_at", "subscription_id",
                    *entity_columns("_e", attrs=MEASURES),
                    entity_event_time("_e", "received_at").alias("event_time"))
