@@ -162,14 +162,18 @@ def _timed_stream(stream: DataFrame) -> DataFrame:
 
 def late_corrected_session_means(spark: SparkSession, tables_dir: str,
                                  lateness_s: float = 86_400) -> DataFrame:
-    """Per-device 600 s session means over rows that arrived within the allowed lateness."""
+    """Per-device 600 s session means over rows that arrived within the allowed lateness.
+
+    The stream emits each session when it closes and a new revision, naming
+    the sessions it replaces, whenever late rows change it; the job returns
+    each session's final revision.
+    """
     stream = _timed_stream(_replayed_readings(spark, tables_dir, end_marker=True))
-    out = streaming_session_agg(stream, ["device_id"], "event_time", 600, lateness_s,
-                                [F.count("temperature").alias("n"),
-                                 mean_or_nan("temperature").alias("mean_temperature")])
+    revisions = state.corrected_sessions(stream, 600, lateness_s, "temperature")
     sink, ckpt = work_path(spark, "late-sessions"), work_path(spark, "late-sessions-ckpt")
-    run_append(out, sink, ckpt)
-    return _not_marker(spark.read.schema(SESSION_MEANS).parquet(sink))
+    run_append(revisions, sink, ckpt)
+    final = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(sink))
+    return _not_marker(final.withColumnRenamed("mean", "mean_temperature"))
 
 
 REPORT = T.StructType([
@@ -183,6 +187,8 @@ def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float =
 
     One streaming query per metric, both over the same landing folder, each
     with its own checkpoint; the results are read back and tagged by metric.
+    Pressure sessions are emitted when they close and revised (naming the
+    sessions they replace) when late rows change them; the final revisions are returned.
     """
     use_rocksdb(spark)
     landed = stage_table(spark, read_readings(spark, tables_dir), "readings", end_marker=True)
@@ -193,16 +199,16 @@ def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float =
         return s.where(non_blank_key("device_id") & (F.col("seq").isNotNull() | marker))
 
     temp = arrival_sliding_means(keyed(), "device_id", "temperature", 20, 5, lateness_s)
-    press = streaming_session_agg(keyed(), ["device_id"], "event_time", 600, lateness_s,
-                                  [F.count("pressure").alias("n"), mean_or_nan("pressure").alias("mean")])
+    press = state.corrected_sessions(keyed(), 600, lateness_s, "pressure")
     t_sink, t_ckpt = work_path(spark, "report-temperature"), work_path(spark, "report-temperature-ckpt")
     p_sink, p_ckpt = work_path(spark, "report-pressure"), work_path(spark, "report-pressure-ckpt")
     run_append(temp, t_sink, t_ckpt)
-    run_append(press.withColumnRenamed("session_start", "window_start")
-               .withColumnRenamed("session_end", "window_end"), p_sink, p_ckpt)
+    run_append(press, p_sink, p_ckpt)
     fields = REPORT.fields[1:]
     t = spark.read.schema(T.StructType(fields)).parquet(t_sink).select(F.lit("temperature").alias("metric"), "*")
-    p = spark.read.schema(T.StructType(fields)).parquet(p_sink).select(F.lit("pressure").alias("metric"), "*")
+    p = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(p_sink))
+    p = p.select(F.lit("pressure").alias("metric"), "device_id", F.col("session_start").alias("window_start"),
+                 F.col("session_end").alias("window_end"), "n", "mean")
     return _not_marker(t.unionByName(p))
 
 

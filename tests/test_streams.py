@@ -128,3 +128,28 @@ def test_dedupe_stream_matches_brute_force(spark):
     run_append(state.dedupe_within(replay_stream(spark, landing, "readings")), sink, ckpt)
     got = sorted(r["seq"] for r in spark.read.schema(schemas.READINGS).parquet(sink).collect())
     assert got == brute_force_dedupe(rows) == [1, 3, 4, 6]
+
+
+def test_sessions_close_then_late_row_revises_and_names_replaced(spark):
+    use_rocksdb(spark)
+    landing = work_path(spark, "t-rev")
+    batches = [[reading(1, "d", 0, 1.0, 0), reading(2, "d", 1000, 3.0, 1000)],
+               [reading(3, "d", 10_000, 5.0, 10_000)],
+               [reading(4, "d", 10_100, 5.0, 10_100)],
+               [reading(5, "d", 500, 2.0, 10_200)],
+               [reading(6, "\u0000end-of-replay", 10**8, None, 10**8)]]
+    land(spark, landing, batches)
+    stream = replay_stream(spark, landing, "readings").withColumn(
+        "event_time", F.timestamp_micros((F.col("timestamp") * 1_000_000).cast("long")))
+    revisions = state.corrected_sessions(stream, 600, 86_400, "temperature", close_delay_s=3600)
+    sink, ckpt = work_path(spark, "t-rev-sink"), work_path(spark, "t-rev-ckpt")
+    run_append(revisions, sink, ckpt)
+    rows = spark.read.schema(state.SESSION_REVISIONS).parquet(sink).where(F.col("device_id") == "d").collect()
+    got = sorted((r["session_start"].timestamp() - BASE, r["revision"], r["n"], r["mean"],
+                  [x.timestamp() - BASE for x in r["replaces"]]) for r in rows)
+    # Both sessions are emitted when they close; the late row bridges them into one revision.
+    assert (0, 0, 1, 1.0, []) in got and (1000, 0, 1, 3.0, []) in got
+    assert (0, 1, 3, 2.0, [1000]) in got
+    final = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(sink)).where(
+        F.col("device_id") == "d").collect()
+    assert sorted((r["session_start"].timestamp() - BASE, r["n"]) for r in final) == [(0, 3), (10_000, 2)]
