@@ -19,8 +19,12 @@ def _col(c) -> Column:
 
 
 def epoch_seconds_to_timestamp(seconds) -> Column:
-    """Unix seconds (double) -> timestamp, rounded to the microsecond; null stays null."""
-    return F.timestamp_micros(F.round(_col(seconds) * F.lit(MICROS)).cast("bigint"))
+    """Unix seconds (double) -> timestamp, rounded to the microsecond.
+
+    Null stays null; so do NaN and values beyond the timestamp range, which
+    would otherwise fail the whole job under ANSI casts.
+    """
+    return F.timestamp_micros(F.round(_col(seconds) * F.lit(MICROS)).try_cast("bigint"))
 
 
 def event_time(seconds="timestamp") -> Column:

@@ -44,7 +44,7 @@ def max_time_seen_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_order_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings older than an event time their device already sent, and how far behind."""
-    r = _keyed(timed_readings(spark, tables_dir).select("seq", "device_id", "event_time")).where(
+    r = _keyed(timed_readings(spark, tables_dir, timed_only=True).select("seq", "device_id", "event_time")).where(
         F.col("event_time").isNotNull())
     m = running_max(r, ["device_id"], "seq", "event_time", "max_before", inclusive=False)
     return m.where(F.col("event_time") < F.col("max_before")).select(
@@ -92,7 +92,7 @@ def flush_chunks_of_ten(spark: SparkSession, tables_dir: str, size: int = CHUNK)
 
 
 def _panes(spark, tables_dir) -> DataFrame:
-    r = timed_readings(spark, tables_dir).select("seq", "device_id", "event_time", "temperature")
+    r = timed_readings(spark, tables_dir, timed_only=True).select("seq", "device_id", "event_time", "temperature")
     s = assign_sessions(r, ["device_id"], "event_time", SESSION_GAP_S)
     return running_count_and_sum(s, ["device_id", "session_start"], "seq", "temperature",
                                  "n", "_sum", "_p")
@@ -115,7 +115,7 @@ def count_panes_accumulating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silence_expiry_event_time(spark: SparkSession, tables_dir: str, silence_s: float = SILENCE_S) -> DataFrame:
     """A 'fired' marker when a device falls silent for ``silence_s``, with how many values it cleared."""
-    r = _keyed(timed_readings(spark, tables_dir).select("device_id", "event_time", "temperature"))
+    r = _keyed(timed_readings(spark, tables_dir, timed_only=True).select("device_id", "event_time", "temperature"))
     bursts = session_agg(r, ["device_id"], "event_time", silence_s, [count_of("temperature", "cleared")])
     return bursts.select("device_id", F.col("session_end").alias("fired_at"),
                          F.lit("fired").alias("status"), "cleared")

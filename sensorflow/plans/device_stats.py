@@ -25,7 +25,7 @@ DAY_US = 86_400 * 1_000_000
 
 def _keyed_timed(spark, tables_dir, *cols) -> DataFrame:
     """Readings with a device and an event time, projected to ``cols``."""
-    r = timed_readings(spark, tables_dir)
+    r = timed_readings(spark, tables_dir, timed_only=True)
     return r.where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull()).select(*cols)
 
 
@@ -136,7 +136,7 @@ def _device_sites(spark, tables_dir) -> DataFrame:
 
 def site_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and hour: active devices, temperature count and mean."""
-    r = timed_readings(spark, tables_dir).where(
+    r = timed_readings(spark, tables_dir, timed_only=True).where(
         F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
     per_device = r.groupBy("device_id", hour_start("event_time").alias("hour_start")).agg(
         F.count("temperature").alias("_n"), F.sum("temperature").alias("_s"))
@@ -155,7 +155,7 @@ def owner_session_temperature(spark: SparkSession, tables_dir: str, gap_s: float
     bucket), so the registry join and the re-keying to owners run on
     buckets, not on raw readings.
     """
-    r = timed_readings(spark, tables_dir).select("device_id", "event_time", "temperature").where(
+    r = timed_readings(spark, tables_dir, timed_only=True).select("device_id", "event_time", "temperature").where(
         F.col("device_id").isNotNull())
     partials = [count_of("temperature", "n"), sum_of("temperature", "_sum")]
     buckets = time_buckets(r, ["device_id"], "event_time", gap_s, partials)
@@ -191,7 +191,7 @@ def approx_temperature_quantiles_site_day(spark: SparkSession, tables_dir: str,
     the sketches of a site's devices are merged and queried.  With
     ``sketch_k`` = 4096 the rank error stays well under 1% of n.
     """
-    r = timed_readings(spark, tables_dir).where(
+    r = timed_readings(spark, tables_dir, timed_only=True).where(
         F.col("device_id").isNotNull() & F.col("event_time").isNotNull()
         & F.col("temperature").isNotNull())
     per_device = r.groupBy("device_id", utc_day("event_time").alias("day")).agg(

@@ -43,25 +43,25 @@ def window_mean(df: DataFrame, keys: list[str], value: str, size_s: float,
 
 def session_mean_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean pressure per device in 600 s sessions."""
-    r = timed_readings(spark, tables_dir).select("device_id", "event_time", "pressure")
+    r = timed_readings(spark, tables_dir, timed_only=True).select("device_id", "event_time", "pressure")
     return session_mean(r, ["device_id"], "pressure", mean_name="mean_pressure")
 
 
 def device_session_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature per device in 600 s sessions."""
-    r = timed_readings(spark, tables_dir).select("device_id", "event_time", "temperature")
+    r = timed_readings(spark, tables_dir, timed_only=True).select("device_id", "event_time", "temperature")
     return session_mean(r, ["device_id"], "temperature", mean_name="mean_temperature")
 
 
 def type_session_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature in 600 s sessions keyed by device type as stored."""
-    r = timed_readings(spark, tables_dir).select("device_type", "event_time", "temperature")
+    r = timed_readings(spark, tables_dir, timed_only=True).select("device_type", "event_time", "temperature")
     return session_mean(r, ["device_type"], "temperature", mean_name="mean_temperature")
 
 
 def global_session_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet-wide mean temperature in 10 s sessions; no rows for empty input."""
-    r = timed_readings(spark, tables_dir).select("event_time", "temperature")
+    r = timed_readings(spark, tables_dir, timed_only=True).select("event_time", "temperature")
     return session_mean(r, [], "temperature", GLOBAL_SESSION_GAP_S, mean_name="mean_temperature")
 
 
@@ -74,14 +74,14 @@ def window_result_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sliding_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature per device in 20 s windows sliding by 5 s."""
-    r = timed_readings(spark, tables_dir).select("device_id", "event_time", "temperature")
+    r = timed_readings(spark, tables_dir, timed_only=True).select("device_id", "event_time", "temperature")
     return window_mean(r, ["device_id"], "temperature", SLIDING_SIZE_S, SLIDING_SLIDE_S,
                        mean_name="mean_temperature")
 
 
 def tumbling_mean_11s(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature per device in 11 s tumbling windows aligned to the epoch."""
-    r = timed_readings(spark, tables_dir).select("device_id", "event_time", "temperature")
+    r = timed_readings(spark, tables_dir, timed_only=True).select("device_id", "event_time", "temperature")
     return window_mean(r, ["device_id"], "temperature", TUMBLING_SIZE_S,
                        mean_name="mean_temperature")
 
@@ -100,7 +100,7 @@ def multi_metric_frames(r: DataFrame, key: str = "device_id") -> DataFrame:
 
 def multi_metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One source, two aggregates tagged by metric."""
-    return multi_metric_frames(timed_readings(spark, tables_dir))
+    return multi_metric_frames(timed_readings(spark, tables_dir, timed_only=True))
 
 
 def rewindow_sessions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def rewindow_sessions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and day of session start: sessions, active seconds and rows."""
-    r = timed_readings(spark, tables_dir).select("device_id", "event_time").where(
+    r = timed_readings(spark, tables_dir, timed_only=True).select("device_id", "event_time").where(
         F.col("device_id").isNotNull())
     s = session_agg(r, ["device_id"], "event_time", SESSION_GAP_S, [count_rows("n_rows")])
     return (s.groupBy("device_id", utc_day("session_start").alias("day"))

@@ -25,9 +25,16 @@ def with_event_time(df: DataFrame, seconds: str = "timestamp", out: str = "event
     return df.withColumn(out, event_time(seconds))
 
 
-def timed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings with ``event_time`` added."""
-    return with_event_time(read_readings(spark, tables_dir))
+def timed_readings(spark: SparkSession, tables_dir: str, timed_only: bool = False) -> DataFrame:
+    """Readings with ``event_time`` added.
+
+    ``timed_only`` leaves out rows without a timestamp with a filter on the
+    stored column, which the parquet scan can use.
+    """
+    r = read_readings(spark, tables_dir)
+    if timed_only:
+        r = r.where(F.col("timestamp").isNotNull())
+    return with_event_time(r)
 
 
 def non_blank_key(col: str = "device_id"):
