@@ -3,7 +3,8 @@
 Readings carry event time as Unix seconds in a double, sometimes with
 milliseconds.  ``timestamp_seconds`` truncates (1709511718.995 would become
 .994999), so the seconds are scaled and rounded to the nearest microsecond
-first.  All day and hour boundaries are UTC because the session time zone is.
+first.  Day and hour boundaries are computed from the instant itself, so they are
+UTC whatever the session time zone is.
 """
 
 from __future__ import annotations
@@ -37,7 +38,13 @@ def micros(ts) -> Column:
 
 
 def utc_day(ts) -> Column:
-    return F.to_date(_col(ts))
+    """UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(micros(ts) / F.lit(86_400 * MICROS)).cast("int"))
+
+
+def utc_hour_of_day(ts) -> Column:
+    """Hour of the UTC day (0-23) of an instant, whatever the session time zone."""
+    return F.pmod(F.floor(micros(ts) / F.lit(3600 * MICROS)), F.lit(24)).cast("int")
 
 
 def floor_to(ts, seconds: int) -> Column:

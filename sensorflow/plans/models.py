@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.functions.time import hour_start
+from sensorflow.functions.time import hour_start, utc_hour_of_day
 from sensorflow.sources.readings import timed_readings
 
 # Values sensors send instead of a temperature when they fail.
@@ -32,7 +32,7 @@ def hourly_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_profiles(hourly: DataFrame) -> DataFrame:
     """Per device: mean temperature at each hour of day (24 columns), gaps filled with its mean."""
-    by_hod = hourly.groupBy("device_id", F.hour("hour_start").alias("hod")).agg(F.avg("temp").alias("t"))
+    by_hod = hourly.groupBy("device_id", utc_hour_of_day("hour_start").alias("hod")).agg(F.avg("temp").alias("t"))
     wide = by_hod.groupBy("device_id").pivot("hod", HOURS).agg(F.first("t"))
     overall = hourly.groupBy("device_id").agg(F.avg("temp").alias("mean_temperature"),
                                               F.count(F.lit(1)).alias("n_hours"))
@@ -78,7 +78,7 @@ def temperature_forecast(spark: SparkSession, tables_dir: str, recent_hours: int
 
 
 def forecast_next_hour(hourly: DataFrame, recent_hours: int = 6, damping: float = 0.5) -> DataFrame:
-    hod = hourly.withColumn("hod", F.hour("hour_start"))
+    hod = hourly.withColumn("hod", utc_hour_of_day("hour_start"))
     profile = hod.groupBy("device_id", "hod").agg(F.avg("temp").alias("profile"))
     overall = hod.groupBy("device_id").agg(F.avg("temp").alias("level"), F.count(F.lit(1)).alias("n_hours"),
                                            F.max("hour_start").alias("last_hour"))
@@ -88,7 +88,7 @@ def forecast_next_hour(hourly: DataFrame, recent_hours: int = 6, damping: float
     anomaly = recent.groupBy("device_id").agg(F.avg(F.col("temp") - F.col("profile")).alias("anomaly"))
     nxt = overall.join(anomaly, "device_id").withColumn(
         "forecast_hour", F.col("last_hour") + F.expr("INTERVAL 1 HOUR"))
-    nxt = nxt.withColumn("hod", F.hour("forecast_hour"))
+    nxt = nxt.withColumn("hod", utc_hour_of_day("forecast_hour"))
     nxt = nxt.join(profile, ["device_id", "hod"], "left")
     base = F.coalesce(F.col("profile"), F.col("level"))
     return nxt.select("device_id", "forecast_hour",

@@ -111,3 +111,19 @@ def test_assign_sessions_keeps_every_timed_row(spark):
     assert out.count() == 3
     assert out.select("session_start").distinct().count() == 1
     assert out.where(F.col("id") == "a").select("session_end").first()[0].timestamp() == 700
+
+
+def test_days_and_hours_do_not_depend_on_session_time_zone(spark, sf0001):
+    from sensorflow.plans import device_stats, models
+    def snapshot():
+        days = sorted((r["device_id"], str(r["day"]), r["n_rows"]) for r in
+                      device_stats.device_daily_summary(spark, sf0001).collect())
+        hods = sorted((r["device_id"], str(r["forecast_hour"].timestamp())) for r in
+                      models.temperature_forecast(spark, sf0001).collect())
+        return days, hods
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
