@@ -90,7 +90,14 @@ def _window(keys: list[str], *extra: str) -> Window:
 
 
 def _bucket_sessions(buckets: DataFrame, keys: list[str], gap_us: int) -> DataFrame:
-    """Add ``_sid`` (first bucket of the session) to per-bucket rows ``keys, _b, _lo, _hi``."""
+    """Add ``_sid`` (first bucket of the session) to per-bucket rows ``keys, _b, _lo, _hi``.
+
+    The bucket table feeds both the block summaries and the per-bucket scan,
+    so it is checkpointed first (to ``spark.checkpoint.dir``): whatever
+    produced it -- a scan, or parsing of raw notifications -- runs once, and
+    the lineage of the later steps starts from a small, reliable table.
+    """
+    buckets = buckets.checkpoint(eager=True)
     b = buckets.withColumn("_blk", F.floor(F.col("_b") / F.lit(BUCKETS_PER_BLOCK)))
     w_in = _window(keys, "_blk").orderBy("_b")
     b = b.withColumn("_prev_hi", F.lag("_hi").over(w_in))
