@@ -8,6 +8,7 @@ itself (one row per device).
 
 from __future__ import annotations
 
+import pickle
 from typing import Iterator
 
 import pandas as pd
@@ -27,12 +28,20 @@ def _ms(ts: pd.Series) -> pd.Series:
     return (pd.to_datetime(ts, utc=True).astype("int64") // 1_000_000).astype("int64")
 
 
+def _reading_keys(batch: pd.DataFrame) -> list[tuple]:
+    cols = batch[READING_KEY].astype(object)
+    return list(cols.where(cols.notna(), None).itertuples(index=False, name=None))
+
+
 class FirstDeliveryWithin(StatefulProcessor):
     """Keeps a delivery unless a kept copy of the same reading arrived at most ``window_ms`` before it.
 
-    State per reading: the arrival time of the last kept copy, cleared by an
-    event-time timer once the window has passed, so memory is bounded by the
-    readings of the last window.
+    Readings are grouped into hash buckets; a bucket's state maps each
+    reading to the arrival time of its last kept copy, so each micro-batch
+    costs one state read and one write per bucket rather than per reading.
+    Entries are pruned once the arrival watermark has passed them by the
+    window (they can no longer suppress a copy), on every batch and by a
+    timer for idle buckets.
     """
 
     def __init__(self, window_ms: int = DAY_MS):
@@ -40,39 +49,53 @@ class FirstDeliveryWithin(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.last_kept = handle.getValueState("last_kept_ms", "last_kept_ms long")
+        self.kept = handle.getValueState("kept", "blob binary")
+
+    def _load(self) -> dict:
+        return pickle.loads(self.kept.get()[0]) if self.kept.exists() else {}
+
+    def _save(self, seen: dict, watermark_ms: int) -> None:
+        live = {k: t for k, t in seen.items() if t + self.window_ms >= watermark_ms}
+        if live:
+            self.kept.update((pickle.dumps(live),))
+            self.handle.registerTimer(min(live.values()) + self.window_ms + 1)
+        else:
+            self.kept.clear()
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        last = self.last_kept.get()[0] if self.last_kept.exists() else None
+        seen = self._load()
         keep = []
-        for arrived in _ms(batch["received_at"]):
+        for reading, arrived in zip(_reading_keys(batch), _ms(batch["received_at"])):
+            last = seen.get(reading)
             if last is None or arrived - last > self.window_ms:
                 keep.append(True)
-                last = int(arrived)
+                seen[reading] = int(arrived)
             else:
                 keep.append(False)
-        if any(keep):
-            self.last_kept.update((last,))
-            self.handle.registerTimer(last + self.window_ms + 1)
-        yield batch[keep]
+        self._save(seen, timerValues.getCurrentWatermarkInMs())
+        yield batch[keep][schemas.READINGS.fieldNames()]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        # Timers of superseded copies may still fire; clear only once the window has passed.
-        if self.last_kept.exists():
-            last = self.last_kept.get()[0]
-            if last + self.window_ms < expiredTimerInfo.getExpiryTimeInMs():
-                self.last_kept.clear()
+        self._save(self._load(), timerValues.getCurrentWatermarkInMs())
         return iter([])
 
     def close(self) -> None:
         pass
 
 
-def dedupe_within(readings: DataFrame, window_ms: int = DAY_MS, watermark: str = "1 hour") -> DataFrame:
-    """Streaming removal of repeated deliveries remembered for ``window_ms`` after arrival."""
+def dedupe_within(readings: DataFrame, window_ms: int = DAY_MS, watermark: str = "1 hour",
+                  buckets: int = 256) -> DataFrame:
+    """Streaming removal of repeated deliveries remembered for ``window_ms`` after arrival.
+
+    ``buckets`` spreads readings over state keys; size it so one bucket holds
+    a manageable share of a window's distinct readings.
+    """
     r = readings.withWatermark("received_at", watermark)
-    return r.groupBy(*READING_KEY).transformWithStateInPandas(
+    # -0.0 and 0.0 are the same measurement; adding 0.0 gives them one hash.
+    hashed = [F.col(c) + F.lit(0.0) if c != "device_id" else F.col(c) for c in READING_KEY]
+    r = r.withColumn("_bucket", F.pmod(F.xxhash64(*hashed), F.lit(buckets)))
+    return r.groupBy("_bucket").transformWithStateInPandas(
         statefulProcessor=FirstDeliveryWithin(window_ms), outputStructType=schemas.READINGS,
         outputMode="Append", timeMode="EventTime")
 

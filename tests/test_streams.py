@@ -153,3 +153,22 @@ def test_sessions_close_then_late_row_revises_and_names_replaced(spark):
     final = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(sink)).where(
         F.col("device_id") == "d").collect()
     assert sorted((r["session_start"].timestamp() - BASE, r["n"]) for r in final) == [(0, 3), (10_000, 2)]
+
+
+def test_dedupe_stream_job_matches_brute_force_on_odd_tables(spark):
+    import os
+    from sensorflow.plans.streams import dedupe_readings_stream
+    from tests.oracle import duck
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    odd = os.path.join(root, "odd")
+    con = duck(odd)
+    cols = ["seq", "device_id", "timestamp", "co", "co2", "humidity", "pressure", "temperature",
+            "wind_speed", "received_at"]
+    rows = [dict(zip(cols, r)) for r in con.sql(f"SELECT {', '.join(cols)} FROM readings").fetchall()]
+    for r in rows:
+        r["received_at"] = r["received_at"].replace(tzinfo=UTC)
+    want = sorted(brute_force_dedupe(rows))
+    got = sorted(r["seq"] for r in dedupe_readings_stream(spark, odd).select("seq").collect())
+    assert got == want
