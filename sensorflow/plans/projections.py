@@ -9,9 +9,9 @@ from sensorflow.functions.text import report_sentence_for
 from sensorflow.operators.aggregates import ratio_or_nan
 from sensorflow.schemas import MEASURES
 from sensorflow.session import work_path
-from sensorflow.sources.readings import (READING_COLUMNS, non_blank_key, read_readings, split_valid,
-                                         with_event_time)
+from sensorflow.sources.readings import READING_COLUMNS, non_blank_key, read_readings, split_valid
 from sensorflow.functions.time import event_time
+from sensorflow.operators.rows import drop_blank, key_value
 
 
 def readings_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,13 +23,12 @@ def readings_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_value_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings reduced to key (device_id), value (temperature) and event time."""
     r = read_readings(spark, tables_dir).select("device_id", "temperature", "timestamp")
-    return r.select(F.col("device_id").alias("key"), F.col("temperature").alias("value"),
-                    event_time("timestamp").alias("event_time"))
+    return key_value(r, "device_id", "temperature")
 
 
 def drop_blank_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose device_id is neither null nor empty (keys of spaces are kept)."""
-    return read_readings(spark, tables_dir).where(non_blank_key("device_id"))
+    return drop_blank(read_readings(spark, tables_dir), "device_id")
 
 
 def load_readings(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

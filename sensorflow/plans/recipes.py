@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorflow.functions.parsing import strict_double, strict_long
+from sensorflow.operators.rows import sql_filter
 from sensorflow.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ QUANTITY_FILTER_STATEMENT = "SELECT * FROM {recipes} WHERE quantity > 1"
 
 def recipe_quantity_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = conform_recipe_lines(spark, tables_dir)
-    return spark.sql(QUANTITY_FILTER_STATEMENT, recipes=typed)
+    return sql_filter(spark, typed, QUANTITY_FILTER_STATEMENT, "recipes")
 
 
 # ---------------------------------------------------------------- oracle SQL

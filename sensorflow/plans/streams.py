@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow import schemas
-from sensorflow.functions.envelope import attribute_value
 from sensorflow.functions.time import event_time
-from sensorflow.operators.aggregates import cap_mean, mean_or_nan
+from sensorflow.operators.aggregates import cap_mean
 from sensorflow.plans.notifications import _NUM, _PARSED, _STR
 from sensorflow.session import work_path
 from sensorflow.sources.notifications import read_notifications

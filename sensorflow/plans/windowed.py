@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.aggregates import mean_or_nan, ratio_or_nan
+from sensorflow.operators.rows import rewindow
 from sensorflow.operators.sessions import count_of, count_rows, session_agg, sum_of
 from sensorflow.operators.windows import result_time, windowed_agg
-from sensorflow.functions.time import hour_start, seconds_between, utc_day
+from sensorflow.functions.time import seconds_between, utc_day
 from sensorflow.sources.readings import timed_readings
 
 SESSION_GAP_S = 600
@@ -105,11 +106,11 @@ def multi_metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rewindow_sessions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session pressure means re-windowed into hourly windows by their result time."""
-    s = session_mean_pressure(spark, tables_dir)
-    s = s.withColumn("hour_start", hour_start(result_time("session_end")))
+    s = session_mean_pressure(spark, tables_dir).withColumn("_rt", result_time("session_end"))
     usable = F.when(~F.isnan("mean_pressure"), F.col("mean_pressure"))
-    return s.groupBy("device_id", "hour_start").agg(
-        F.count(F.lit(1)).alias("n_sessions"), mean_or_nan(usable).alias("mean_of_means"))
+    out = rewindow(s, ["device_id"], "_rt", 3600,
+                   [F.count(F.lit(1)).alias("n_sessions"), mean_or_nan(usable).alias("mean_of_means")])
+    return out.select("device_id", F.col("window_start").alias("hour_start"), "n_sessions", "mean_of_means")
 
 
 def device_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from sensorflow.functions.envelope import entity_columns, with_envelope
 from sensorflow.functions.text import plain_decimal, report_sentence
