@@ -63,3 +63,27 @@ def test_forecast_beats_fleet_mean_on_held_out_hours(spark, sf001):
     model_err = sum(abs(r["forecast_temperature"] - r["temp"]) for r in j) / len(j)
     naive_err = sum(abs(fleet - r["temp"]) for r in j) / len(j)
     assert model_err < naive_err
+
+
+def test_latency_quantiles_within_one_percent_of_rank(spark, sf001):
+    from sensorflow.plans import notifications
+    from sensorflow.plans.notifications import _NUM, _PARSED, _STR
+    out = notifications.notification_latency_quantiles(spark, sf001).collect()
+    sql = _PARSED + f""",
+    fe AS (SELECT received_at, {_STR.format(x="json_extract(j, '$.subscriptionId')")} AS sub,
+                  {_NUM.format(x="json_extract(j, '$.data[0].timestamp.value')")} AS ts
+           FROM v WHERE valid AND coalesce(json_array_length(j, '$.data'), 0) > 0)
+    SELECT sub, CAST(received_at AS DATE),
+           (epoch_us(received_at) - CAST(round(ts * 1000000) AS BIGINT)) / 1e6
+    FROM fe WHERE ts IS NOT NULL"""
+    delays = defaultdict(list)
+    for sub, day, d in duck(sf001).sql(sql).fetchall():
+        delays[(sub, day)].append(d)
+    assert len(out) == len(delays)
+    for r in out:
+        v = sorted(delays[(r["subscription_id"], r["day"])])
+        n = len(v)
+        assert r["n"] == n
+        for q, est in ((0.5, r["p50_delay_s"]), (0.99, r["p99_delay_s"])):
+            lo, hi = bisect.bisect_left(v, est - 1e-9), bisect.bisect_right(v, est + 1e-9)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
