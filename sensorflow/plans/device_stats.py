@@ -17,6 +17,7 @@ from sensorflow.functions.time import hour_start, micros, utc_day
 from sensorflow.operators.aggregates import bounded_mean, mean_or_nan, ratio_or_nan, saturated_sum
 from sensorflow.operators.sessions import (count_of, rekey_buckets, sessions_from_buckets, sum_of,
                                            time_buckets)
+from sensorflow.schemas import SENSOR_ERROR_CODES
 from sensorflow.sources.readings import read_readings, timed_readings
 from sensorflow.sources.tables import read_table
 
@@ -281,3 +282,23 @@ s AS (SELECT *, sum(nf) OVER (PARTITION BY owner_id ORDER BY us ROWS UNBOUNDED P
 SELECT owner_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 600000000) AS session_end,
        count(v) AS n, coalesce(avg(v), 'NaN'::DOUBLE) AS mean_temperature
 FROM s GROUP BY owner_id, sid"""
+
+
+def sensor_error_codes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and UTC day: readings, and how many carry a sensor error code in temperature or pressure.
+
+    A data-quality view: error codes are ordinary numbers to the other jobs,
+    so a device that starts sending them shows up here first.
+    """
+    r = _keyed_timed(spark, tables_dir, "device_id", "event_time", "temperature", "pressure")
+    return r.groupBy("device_id", utc_day("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("temperature").isin(*SENSOR_ERROR_CODES), 1)).alias("temperature_errors"),
+        F.count(F.when(F.col("pressure").isin(*SENSOR_ERROR_CODES), 1)).alias("pressure_errors"))
+
+
+SENSOR_ERROR_CODES_DAILY_SQL = f"""
+SELECT device_id, CAST({_ET} AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE temperature IN (9999, -999)) AS temperature_errors,
+       count(*) FILTER (WHERE pressure IN (9999, -999)) AS pressure_errors
+FROM readings WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL"""

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.time import hour_start, utc_hour_of_day
+from sensorflow.schemas import SENSOR_ERROR_CODES
 from sensorflow.sources.readings import timed_readings
 
-# Values sensors send instead of a temperature when they fail.
-SENSOR_ERROR_CODES = (9999.0, -999.0)
 HOURS = list(range(24))
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 
 MEASURES = ("co", "co2", "humidity", "pressure", "temperature", "wind_speed")
 
+# Values sensors send in place of a measurement when they fail.
+SENSOR_ERROR_CODES = (9999.0, -999.0)
+
 READINGS = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("device_id", T.StringType()),
