@@ -365,3 +365,47 @@ def final_sessions(revisions: DataFrame, key: str = "device_id") -> DataFrame:
     # Arrow carries a pandas NaN as null; a session without values has mean NaN.
     mean = F.when(F.col("n") == 0, F.lit(float("nan"))).otherwise(F.col("mean"))
     return kept.select(key, "session_start", "session_end", "n", mean.alias("mean"))
+
+
+RUNNING_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("device_id", T.StringType()),
+                            T.StructField("running_count", T.LongType()),
+                            T.StructField("max_time_seen", T.TimestampType())])
+
+
+class RunningCountAndMax(StatefulProcessor):
+    """Per key, each row's running count and the latest event time seen so far, in ``seq`` order.
+
+    State is two numbers per key; each micro-batch is scanned with
+    vectorised cumulative sums and maxima.  Micro-batches are taken to
+    arrive in ``seq`` order, as a landing folder replayed in arrival order does.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", "count long, max_us long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        count, max_us = self.totals.get() if self.totals.exists() else (0, None)
+        us = pd.to_datetime(batch["event_time"], utc=True).astype("int64") // 1000
+        us = us.where(batch["event_time"].notna())
+        running = us.cummax()
+        if max_us is not None:
+            running = running.fillna(max_us).clip(lower=max_us)
+        counts = count + pd.Series(range(1, len(batch) + 1), index=batch.index)
+        new_max = running.iloc[-1] if len(running) else max_us
+        self.totals.update((int(counts.iloc[-1]), None if pd.isna(new_max) else int(new_max)))
+        yield pd.DataFrame({
+            "seq": batch["seq"].astype("int64"), "device_id": batch["device_id"],
+            "running_count": counts.astype("int64"),
+            "max_time_seen": pd.to_datetime(running, unit="us", utc=True)})
+
+    def close(self) -> None:
+        pass
+
+
+def running_count_and_max(readings: DataFrame) -> DataFrame:
+    """Streaming running count and latest event time per device, for rows with a device id."""
+    r = readings.where(F.col("device_id").isNotNull()).select("seq", "device_id", "event_time")
+    return r.groupBy("device_id").transformWithStateInPandas(
+        statefulProcessor=RunningCountAndMax(), outputStructType=RUNNING_OUT, outputMode="Append",
+        timeMode="None")

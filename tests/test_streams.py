@@ -171,3 +171,19 @@ def test_dedupe_stream_job_matches_brute_force_on_odd_tables(spark):
     want = sorted(brute_force_dedupe(rows))
     got = sorted(r["seq"] for r in dedupe_readings_stream(spark, odd).select("seq").collect())
     assert got == want
+
+
+def test_running_count_and_max_stream_matches_batch(spark):
+    use_rocksdb(spark)
+    rows = [reading(3, "a", 20, 1.0, 3), reading(1, "a", 10, 1.0, 1), reading(2, "b", 5, None, 2),
+            reading(4, "a", 30, 2.0, 4), reading(5, "a", 5, 2.0, 5), reading(6, None, 1, 1.0, 6),
+            reading(7, "b", 50, 1.0, 7, timestamp=None)]
+    landing = work_path(spark, "t-running")
+    land(spark, landing, [rows[:3], rows[3:5], rows[5:]])
+    stream = replay_stream(spark, landing, "readings").withColumn(
+        "event_time", F.timestamp_micros((F.col("timestamp") * 1_000_000).cast("long")))
+    sink, ckpt = work_path(spark, "t-running-sink"), work_path(spark, "t-running-ckpt")
+    run_append(state.running_count_and_max(stream), sink, ckpt)
+    got = sorted((r["seq"], r["running_count"], r["max_time_seen"].timestamp() - BASE if r["max_time_seen"] else None)
+                 for r in spark.read.schema(state.RUNNING_OUT).parquet(sink).collect())
+    assert got == [(1, 1, 10), (2, 1, 5), (3, 2, 20), (4, 3, 30), (5, 4, 30), (7, 2, 5)]
