@@ -66,16 +66,34 @@ def late_corrected_window_means(spark: SparkSession, tables_dir: str) -> DataFra
     return latest_per_key(read_log(spark, log, WINDOW_MEANS), ["device_id", "window_start"])
 
 
-def emit_on_interval(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
-    """11 s tumbling means per device with 1 s lateness, refreshed on a processing-time trigger.
+def emit_on_interval(spark: SparkSession, tables_dir: str, refresh_s: float = 60,
+                     max_wait_s: float = 600) -> DataFrame:
+    """11 s tumbling means per device with 1 s lateness, refreshed every ``refresh_s`` of processing time.
 
-    In production pass ``trigger={"processingTime": "60 seconds"}``; over
-    stored data the replay runs to its end and the last refresh per window is returned.
+    The query runs on a processing-time trigger.  Over stored data the whole
+    landed backlog is the first refresh; the query stops once it has been
+    taken in, and the last refresh per window is returned.
     """
-    stream = _replayed_readings(spark, tables_dir, end_marker=False)
-    out = arrival_window_means(stream, 11, 1)
+    import time
+
+    use_rocksdb(spark)
+    readings = read_readings(spark, tables_dir)
+    total = readings.count()
+    landed = stage_table(spark, readings, "readings", chunks=1)
+    out = arrival_window_means(replay_stream(spark, landed, "readings"), 11, 1)
     log, ckpt = work_path(spark, "interval-means-log"), work_path(spark, "interval-means-ckpt")
-    run_update_log(out, log, ckpt, trigger=trigger)
+    q = run_update_log(out, log, ckpt, trigger={"processingTime": f"{refresh_s} seconds"}, wait=False)
+    try:
+        deadline = time.time() + max_wait_s
+        while time.time() < deadline and q.exception() is None:
+            progress = q.recentProgress
+            if sum(p["numInputRows"] for p in progress) >= total and not q.status["isTriggerActive"]:
+                break
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    if q.exception():
+        raise q.exception()
     return latest_per_key(read_log(spark, log, WINDOW_MEANS), ["device_id", "window_start"])
 
 
