@@ -187,3 +187,19 @@ def test_running_count_and_max_stream_matches_batch(spark):
     got = sorted((r["seq"], r["running_count"], r["max_time_seen"].timestamp() - BASE if r["max_time_seen"] else None)
                  for r in spark.read.schema(state.RUNNING_OUT).parquet(sink).collect())
     assert got == [(1, 1, 10), (2, 1, 5), (3, 2, 20), (4, 3, 30), (5, 4, 30), (7, 2, 5)]
+
+
+def test_landing_resumes_without_loss_or_repeats(spark):
+    from sensorflow.streaming import ingest
+    # Notification records made up for the test; one body is deliberately malformed.
+    rows = [{"note_id": i, "received_at": dt.datetime.fromtimestamp(BASE + i, UTC), "service": "s",
+             "service_path": "/p", "content_type": "application/json",
+             "body": '{"data": []}' if i % 3 else '{"data": [ oops'} for i in range(9)]
+    landing = work_path(spark, "t-land")
+    sink, ckpt = work_path(spark, "t-land-sink"), work_path(spark, "t-land-ckpt")
+    for part in (rows[:4], rows[4:]):
+        spark.createDataFrame(part, schemas.NOTIFICATIONS).coalesce(1).write.mode("append").parquet(landing)
+        run_append(ingest.landed_notifications(replay_stream(spark, landing, "notifications")), sink, ckpt)
+    out = spark.read.schema(schemas.NOTIFICATIONS).parquet(sink).collect()
+    assert sorted(r["note_id"] for r in out) == list(range(9))
+    assert {r["body"] for r in out} == {r["body"] for r in rows}
