@@ -111,3 +111,18 @@ def test_node_report_sentences_match_means(spark, sf001):
     want = duck(sf001).sql(reports.NODE_REPORT_SQL).fetchall()
     assert len(rows) == len(want)
     assert all(r["device_id"] not in (None, "") for r in rows)
+
+
+def test_ingest_splits_typed_readings_and_quarantine(spark):
+    import datetime as dt
+    from sensorflow.streaming import ingest
+    stamp = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(i, stamp, b) for i, b, _, _ in BODIES],
+                               "note_id long, received_at timestamp, body string")
+    quarantined = sorted(r["note_id"] for r in ingest.malformed_notifications(df).collect())
+    assert quarantined == sorted(i for i, _, valid, _ in BODIES if not valid)
+    typed = {r["note_id"]: r for r in ingest.typed_first_entities(df).collect()}
+    assert sorted(typed) == sorted(i for i, _, valid, n in BODIES if valid and n)
+    assert typed[1]["temperature"] == 30.0 and typed[1]["pressure"] == 1013.0
+    assert typed[1]["event_time"] == typed[1]["received_at"] and str(typed[1]["date"]) == "2024-03-04"
+    assert typed[12]["temperature"] is None and typed[14]["device_id"] is None
