@@ -54,32 +54,23 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW_WORDS, let(let(hashes, windows), repeated)).otherwise(0)
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """Counts that the rules use, by name; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
+def _counts(text: Column) -> Column:
+    """Struct of everything counted in a text."""
     body = F.btrim(text, F.lit(BLANKS))
     words = F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, r"[\x20\x09-\x0D]+", -1))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    counts = let(words, lambda w: F.struct(
-        F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"),
-        F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).alias("n_stop_words")))
-    line_counts = let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup")))
-    return {
-        "word_chars": F.char_length(F.translate(text, BLANKS, "")),
+    of_words = let(words, lambda w: F.struct(
+        F.size(w).alias("n"), _repeated_words(w).alias("repeated"), F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).alias("stop")))
+    of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated")))
+    return let(F.struct(of_words.alias("words"), of_lines.alias("lines")), lambda n: F.struct(*(count.cast("long").alias(name) for name, count in {
+        "n_words": n["words"]["n"], "word_chars": F.char_length(F.translate(text, BLANKS, "")),
         "n_symbols": F.char_length(text) - F.char_length(F.translate(text, "#*$%&|<>", "")),
-        "counts": counts, "lines": line_counts,
-    }
+        "n_lines": n["lines"]["n"], "n_dup_lines": n["lines"]["repeated"], "n_repeat_words": n["words"]["repeated"],
+        "n_stop_words": n["words"]["stop"]}.items())))
 
 
-def measured(docs: DataFrame, text_col: str = "text", into: str = "measured") -> DataFrame:
-    """``docs`` with a struct ``into`` of the counts and of ``failed``, the names of the rules that the text breaks."""
-    raw = measures(F.col(text_col))
-    first = free_name("raw", docs)
-    counted = docs.withColumn(first, F.struct(*(c.alias(n) for n, c in raw.items())))
-    count = lambda name: F.col(f"{first}.{name}").cast("long")
-    counts = {"n_words": count("counts.n_words"), "word_chars": count("word_chars"), "n_symbols": count("n_symbols"),
-              "n_lines": count("lines.n"), "n_dup_lines": count("lines.n_dup"), "n_repeat_words": count("counts.n_repeat_words"),
-              "n_stop_words": count("counts.n_stop_words")}
+def _failed(counts: Column) -> Column:
+    """Names of the rules that a text with these counts breaks."""
     per = lambda part, whole: F.when(counts[whole] > 0, counts[part] / counts[whole]).otherwise(0.0)
     values = {"words": counts["n_words"], "repeated_words_per_word": per("n_repeat_words", "n_words"),
               "chars_per_word": per("word_chars", "n_words"), "symbols_per_word": per("n_symbols", "n_words"),
@@ -90,8 +81,17 @@ def measured(docs: DataFrame, text_col: str = "text", into: str = "measured") ->
             broken.append(F.when(values[name] < least, F.lit(name)))
         if most is not None:
             broken.append(F.when(values[name] > most, F.lit(name)))
-    verdict = F.array_compact(F.array(*broken)).alias("failed")
-    return counted.withColumn(into, F.struct(*(c.alias(n) for n, c in counts.items()), verdict)).drop(first)
+    return F.array_compact(F.array(*broken))
+
+
+def measured(docs: DataFrame, text_col: str = "text", into: str = "measured") -> DataFrame:
+    """``docs`` with a struct ``into`` of ``counts`` and of ``failed``, the names of the rules that the text breaks.
+
+    A null text counts as empty.  The struct is one expression, so a filter on
+    it that moves towards the scan still counts each text once.
+    """
+    counts = let(F.coalesce(text_col, F.lit("")), _counts)
+    return docs.withColumn(into, let(counts, lambda n: F.struct(n.alias("counts"), _failed(n).alias("failed"))))
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -102,9 +102,9 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document; ``base_failed`` marks those too short or too repetitive to judge further."""
-    m = lambda name: F.col(f"measured.{name}")
+    m = lambda name: F.col(f"measured.counts.{name}")
     base = (m("n_words") < 20) | (100 * m("n_repeat_words") > 30 * m("n_words"))
     return measured(read_documents(spark, tables_dir).select("doc_id", "text")).select(
         "doc_id", *(m(c).alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        base.alias("base_failed"), (~base & (F.size(m("failed")) == 0)).alias("kept"),
-        m("n_stop_words").alias("n_stop_words"), m("n_lines").alias("n_lines"), m("failed").alias("failed"))
+        base.alias("base_failed"), (~base & (F.size("measured.failed") == 0)).alias("kept"),
+        m("n_stop_words").alias("n_stop_words"), m("n_lines").alias("n_lines"), F.col("measured.failed").alias("failed"))
