@@ -125,7 +125,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             kept = []
             for lines in batch.column(1).to_pylist():
-                bits = np.ones(max(lines) + 1, bool)
+                bits = np.ones(max(lines) // 8 * 8 + 8, bool)
                 bits[lines] = False
                 kept.append(zlib.compress(np.packbits(bits).tobytes()))
             yield pa.RecordBatch.from_arrays(
