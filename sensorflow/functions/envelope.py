@@ -10,10 +10,10 @@ lookup is a JVM-side path navigation with the JSON type of each value kept:
 a temperature given as the string ``"28.5"`` or as ``"n/a"`` is not a number
 and yields null, while integer literals in Float fields are numbers.
 
-``try_parse_json`` stops after the first value, so trailing text is detected
-on the body with its string literals blanked out: after a closing ``}`` or
-``]`` a well-formed document can only continue with ``,``, ``]``, ``}`` or
-end, and braces must balance.
+``try_parse_json`` stops after the first value, so a body counts as one
+value only if it also parses as the single element of an array and as the
+single member of an object: no text after a value passes both.  An object that
+repeats a key is malformed, as a VARIANT cannot hold it.
 """
 
 from __future__ import annotations
@@ -23,12 +23,6 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.time import epoch_seconds_to_timestamp
 
-# JSON string literal, written with possessive quantifiers so long strings
-# cannot exhaust the regex engine's stack.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_WS = " \t\r\n"
-_AFTER_CLOSE = r"[}\]][" + _WS + r"]*[^,\]}" + _WS + "]"
-
 NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
@@ -36,34 +30,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _count_char(s: Column, ch: str) -> Column:
-    return F.length(s) - F.length(F.replace(s, F.lit(ch), F.lit("")))
-
-
 def parse_body(body) -> Column:
     """VARIANT of the body, or null when it is not JSON."""
     return F.try_parse_json(_col(body))
 
 
-def _shape_ok(blanked: Column) -> Column:
-    trimmed = F.trim(blanked, F.lit(_WS))
-    return (trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
-            & ~F.regexp_like(blanked, F.lit(_AFTER_CLOSE))
-            & (_count_char(blanked, "{") == _count_char(blanked, "}")))
-
-
 def is_valid_envelope(body, parsed) -> Column:
-    """True for one JSON object whose ``data`` (if any) is an array; never null.
-
-    The blanked body is bound once (through a one-element ``transform``) and
-    then checked several ways, so the regex runs once per body.
-    """
+    """True for one JSON object whose ``data`` (if any) is an array; never null."""
     body, parsed = _col(body), _col(parsed)
-    blanked = F.regexp_replace(body, F.lit(_STRING_LITERAL), F.lit('""'))
-    shape_ok = F.get(F.transform(F.array(blanked), _shape_ok), 0)
+    element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
     data = F.variant_get(parsed, "$.data", "variant")
     data_ok = data.isNull() | F.try_variant_get(parsed, "$.data", "array<variant>").isNotNull()
-    return F.when(parsed.isNull(), F.lit(False)).otherwise(F.coalesce(data_ok & shape_ok, F.lit(False)))
+    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
+    return F.when(parsed.isNull(), F.lit(False)).otherwise(
+        F.coalesce(is_object & data_ok & (F.size(element) == 1) & member.isNotNull(), F.lit(False)))
 
 
 def json_type(v) -> Column:

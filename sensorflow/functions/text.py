@@ -20,14 +20,20 @@ SENTENCE_TEMPLATES = {
 def plain_decimal(x) -> Column:
     """Double -> shortest decimal text that reads back to it, never in E notation.
 
-    Spark prints 1.0E7 and 1.0E-4 for large and small magnitudes; those go
-    through a decimal with 18 fractional digits and lose their trailing zeros.
+    Spark prints large and small magnitudes as 1.25E7 and 1.25E-4; those get
+    their point moved instead, which keeps every digit.
     """
     x = F.col(x) if isinstance(x, str) else x
     s = x.cast("string")
-    as_dec = x.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_dec, "0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("E"), F.coalesce(trimmed, s)).otherwise(s)
+    sign = F.regexp_extract(s, "^-", 0)
+    fraction = F.regexp_extract(s, r"\.(\d+)E", 1)
+    digits = F.concat(F.regexp_extract(s, r"(\d)\.", 1), fraction)
+    power = F.regexp_extract(s, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), F.regexp_replace(digits, "0+$", ""))
+    whole = F.rpad(F.substr(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substr(digits, power + 2)
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(s.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def report_sentence(metric: str, device_id, mean) -> Column:

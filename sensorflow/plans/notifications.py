@@ -47,8 +47,12 @@ def first_entities(p: DataFrame) -> DataFrame:
 
 
 def all_entities(p: DataFrame) -> DataFrame:
-    """One row per entity of each valid row, with its position ``pos`` and ``_e``."""
-    return p.select("*", F.posexplode("entities").alias("pos", "_e"))
+    """One row per entity of each valid row, with its position ``pos`` and ``_e``.
+
+    Rows without entities give one row of nulls: dropping them here would add
+    a filter that is pushed below the parse and repeats it.
+    """
+    return p.select("*", F.posexplode_outer("entities").alias("pos", "_e"))
 
 
 def extract_first_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,14 +100,12 @@ def subscription_delivery_stats(spark: SparkSession, tables_dir: str) -> DataFra
 
 def unknown_subscription_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid notifications naming no subscription ('missing') or one that does not exist ('unknown')."""
-    p = _parsed(spark, tables_dir).where(F.col("valid")).select(
-        "note_id", "received_at", "subscription_id")
-    subs = read_table(spark, tables_dir, "subscriptions").select("subscription_id")
-    missing = p.where(F.col("subscription_id").isNull()).withColumn("reason", F.lit("missing"))
-    unknown = p.where(F.col("subscription_id").isNotNull()).join(subs, "subscription_id", "left_anti")
-    unknown = unknown.withColumn("reason", F.lit("unknown"))
-    cols = ["note_id", "received_at", "subscription_id", "reason"]
-    return missing.select(*cols).unionByName(unknown.select(*cols))
+    p = _parsed(spark, tables_dir).select("note_id", "received_at", "valid", "subscription_id")
+    subs = read_table(spark, tables_dir, "subscriptions").select("subscription_id", F.lit(True).alias("_known"))
+    reason = F.when(F.col("valid") & F.col("_known").isNull(),
+                    F.when(F.col("subscription_id").isNull(), "missing").otherwise("unknown"))
+    return p.join(subs, "subscription_id", "left").withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "note_id", "received_at", "subscription_id", "reason")
 
 
 def notification_latency_quantiles(spark: SparkSession, tables_dir: str,

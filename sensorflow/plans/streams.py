@@ -9,6 +9,8 @@ and run with a processing-time trigger.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +25,21 @@ from sensorflow.sources.readings import non_blank_key, read_readings
 from sensorflow.streaming import ingest, state
 from sensorflow.streaming.replay import END_MARKER_KEY, replay_stream, stage_table
 from sensorflow.streaming.sessions import arrival_sliding_means, streaming_session_agg
-from sensorflow.streaming.sinks import latest_per_key, read_log, run_append, run_update_log, use_rocksdb
-from sensorflow.streaming.windows import arrival_window_means
+from sensorflow.streaming.sinks import await_backlog, latest_per_key, read_log, run_append, run_update_log, use_rocksdb
+from sensorflow.streaming.windows import arrival_window_means, merge_parts
 
 WINDOW_MEANS = T.StructType([
     T.StructField("device_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("n", T.LongType()),
     T.StructField("mean_temperature", T.DoubleType())])
 
+WINDOW_PARTS = T.StructType([*WINDOW_MEANS.fields, T.StructField("clock_start", T.TimestampType())])
+
+
+def _latest_windows(spark: SparkSession, log: str) -> DataFrame:
+    """The last result of every window in an update log."""
+    return merge_parts(latest_per_key(read_log(spark, log, WINDOW_PARTS), ["device_id", "window_start", "clock_start"]))
+
 
 def _not_marker(df: DataFrame, key: str = "device_id") -> DataFrame:
     """Drop the end-of-replay marker's results.
@@ -54,7 +63,7 @@ def on_time_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = arrival_window_means(stream, 20, 0)
     sink, ckpt = work_path(spark, "on-time-means"), work_path(spark, "on-time-means-ckpt")
     run_append(out, sink, ckpt)
-    return _not_marker(spark.read.schema(WINDOW_MEANS).parquet(sink))
+    return _not_marker(merge_parts(spark.read.schema(WINDOW_PARTS).parquet(sink)))
 
 
 def late_corrected_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +72,7 @@ def late_corrected_window_means(spark: SparkSession, tables_dir: str) -> DataFra
     out = arrival_window_means(stream, 20, 86_400)
     log, ckpt = work_path(spark, "late-means-log"), work_path(spark, "late-means-ckpt")
     run_update_log(out, log, ckpt)
-    return latest_per_key(read_log(spark, log, WINDOW_MEANS), ["device_id", "window_start"])
+    return _latest_windows(spark, log)
 
 
 def emit_on_interval(spark: SparkSession, tables_dir: str, refresh_s: float = 60,
@@ -74,8 +83,6 @@ def emit_on_interval(spark: SparkSession, tables_dir: str, refresh_s: float = 60
     landed backlog is the first refresh; the query stops once it has been
     taken in, and the last refresh per window is returned.
     """
-    import time
-
     use_rocksdb(spark)
     readings = read_readings(spark, tables_dir)
     total = readings.count()
@@ -84,17 +91,10 @@ def emit_on_interval(spark: SparkSession, tables_dir: str, refresh_s: float = 60
     log, ckpt = work_path(spark, "interval-means-log"), work_path(spark, "interval-means-ckpt")
     q = run_update_log(out, log, ckpt, trigger={"processingTime": f"{refresh_s} seconds"}, wait=False)
     try:
-        deadline = time.time() + max_wait_s
-        while time.time() < deadline and q.exception() is None:
-            progress = q.recentProgress
-            if sum(p["numInputRows"] for p in progress) >= total and not q.status["isTriggerActive"]:
-                break
-            time.sleep(0.5)
+        await_backlog(q, total, 0.5, max_wait_s, idle=True)
     finally:
         q.stop()
-    if q.exception():
-        raise q.exception()
-    return latest_per_key(read_log(spark, log, WINDOW_MEANS), ["device_id", "window_start"])
+    return _latest_windows(spark, log)
 
 
 def _replayed_notifications(spark, tables_dir, end_marker) -> DataFrame:
@@ -161,7 +161,7 @@ def live_session_monitor(spark: SparkSession, tables_dir: str, cap: float = 500.
     """Fleet-wide mean temperature in 10 s sessions from the notification stream, capped at ``cap``."""
     stream = _replayed_notifications(spark, tables_dir, end_marker=True)
     first = ingest.typed_first_entities(stream).where(F.col("temperature").isNotNull())
-    first = first.withColumn("_marker", F.col("device_id") == F.lit("end-of-replay"))
+    first = first.withColumn("_marker", F.col("device_id").eqNullSafe("end-of-replay"))
     sessions = streaming_session_agg(
         first, [], "event_time", 10, max_lateness_s,
         [F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("_mean"),
@@ -222,7 +222,8 @@ def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float =
     run_append(temp, t_sink, t_ckpt)
     run_append(press, p_sink, p_ckpt)
     fields = REPORT.fields[1:]
-    t = spark.read.schema(T.StructType(fields)).parquet(t_sink).select(F.lit("temperature").alias("metric"), "*")
+    parts = spark.read.schema(T.StructType([*fields, T.StructField("clock_start", T.TimestampType())])).parquet(t_sink)
+    t = merge_parts(parts, mean="mean").select(F.lit("temperature").alias("metric"), "*")
     p = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(p_sink))
     p = p.select(F.lit("pressure").alias("metric"), "device_id", F.col("session_start").alias("window_start"),
                  F.col("session_end").alias("window_end"), "n", "mean")
@@ -378,8 +379,6 @@ def expire_by_timer(spark: SparkSession, tables_dir: str, silence_s: float = 30,
     data the query runs on a processing-time trigger until the backlog is
     processed and one more silence period has passed, then stops.
     """
-    import time
-
     use_rocksdb(spark)
     readings = read_readings(spark, tables_dir)
     total = readings.count()
@@ -388,12 +387,7 @@ def expire_by_timer(spark: SparkSession, tables_dir: str, silence_s: float = 30,
     sink, ckpt = work_path(spark, "expiry-markers"), work_path(spark, "expiry-markers-ckpt")
     q = run_append(fired, sink, ckpt, trigger={"processingTime": f"{trigger_s} seconds"}, wait=False)
     try:
-        deadline = time.time() + max_wait_s
-        while time.time() < deadline and q.exception() is None:
-            seen = sum(p["numInputRows"] for p in q.recentProgress)
-            if seen >= total:
-                break
-            time.sleep(trigger_s)
+        await_backlog(q, total, trigger_s, max_wait_s)
         time.sleep(silence_s + 3 * trigger_s)
     finally:
         q.stop()

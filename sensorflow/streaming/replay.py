@@ -1,10 +1,11 @@
 """Land stored rows into a folder in arrival order, for a stream to replay.
 
-A file stream source picks up files oldest first; with
-``maxFilesPerTrigger=1`` each landed file becomes one micro-batch.  Rows
-are cut into ``chunks`` arrival ranges (boundaries from a distributed
-quantile sketch of the arrival time) and each range is appended by its own
-write, so files are landed -- and replayed -- in arrival order.
+A file stream source picks up files oldest first.  Rows are cut into
+``chunks`` arrival ranges (boundaries from a distributed quantile sketch of
+the arrival time), and each range is appended by its own write, as equally
+many files.  A stream that takes that many files at a time replays one range
+per micro-batch, in arrival order, and every range is written and read in
+parallel.
 
 A finite replay never lets the event-time watermark pass the last windows,
 so an optional *end marker* -- one row far in the future under a key of its
@@ -15,6 +16,7 @@ their results.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +29,24 @@ END_MARKER_KEY = "\u0000end-of-replay"
 END_MARKER_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def land_in_arrival_order(df: DataFrame, arrival_col: str, path: str, chunks: int = 4) -> str:
-    """Append ``df`` to ``path`` as ``chunks`` files, earliest arrivals first."""
+#: Rows in one landed file; a range with more rows becomes more files.
+ROWS_PER_FILE = 2_000_000
+#: Error of the range boundaries, as a share of the rows.
+BOUNDARY_ERROR = 0.001
+
+
+class Landing(NamedTuple):
+    """A landed folder and how many of its files make one arrival range."""
+    path: str
+    files: int
+
+
+def land_in_arrival_order(df: DataFrame, arrival_col: str, path: str, chunks: int = 4) -> Landing:
+    """Append ``df`` to ``path`` as ``chunks`` arrival ranges, earliest arrivals first."""
+    files = max(1, round(df.count() / chunks / ROWS_PER_FILE))
     micros = F.unix_micros(F.col(arrival_col))
     probs = [i / chunks for i in range(1, chunks)]
-    cuts = df.select(micros.alias("_a")).approxQuantile("_a", probs, 0.0) if chunks > 1 else []
+    cuts = df.select(micros.alias("_a")).approxQuantile("_a", probs, BOUNDARY_ERROR) if chunks > 1 else []
     edges = [None] + sorted(set(cuts)) + [None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
@@ -40,8 +55,8 @@ def land_in_arrival_order(df: DataFrame, arrival_col: str, path: str, chunks: in
         if hi is not None:
             cond = cond & (micros <= F.lit(int(hi)))
         part = df.where(cond if lo is not None else (cond | F.col(arrival_col).isNull()))
-        part.coalesce(1).write.mode("append").parquet(path)
-    return path
+        part.repartition(files).write.mode("append").parquet(path)
+    return Landing(path, files)
 
 
 def readings_end_marker(spark: SparkSession) -> DataFrame:
@@ -62,17 +77,18 @@ def notifications_end_marker(spark: SparkSession) -> DataFrame:
 
 
 def stage_table(spark: SparkSession, df: DataFrame, name: str, chunks: int = 3,
-                end_marker: bool = False) -> str:
-    """Land a table (``readings`` or ``notifications``) for replay; returns the folder."""
+                end_marker: bool = False) -> Landing:
+    """Land a table (``readings`` or ``notifications``) for replay."""
     path = work_path(spark, f"landing-{name}")
-    land_in_arrival_order(df, "received_at", path, chunks)
+    landing = land_in_arrival_order(df, "received_at", path, chunks)
     if end_marker:
         marker = readings_end_marker(spark) if name == "readings" else notifications_end_marker(spark)
         marker.coalesce(1).write.mode("append").parquet(path)
-    return path
+    return landing
 
 
-def replay_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Stream a landed folder one file per micro-batch."""
-    return (spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", 1)
+def replay_stream(spark: SparkSession, landing: Landing | str, name: str) -> DataFrame:
+    """Stream a landed table one arrival range per micro-batch; a plain folder, one file per micro-batch."""
+    path, files = landing if isinstance(landing, Landing) else (landing, 1)
+    return (spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files)
             .parquet(path))

@@ -19,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.streaming.windows import EARLY_ALLOWANCE_S
-
 MICROS = 1_000_000
+# How far ahead of its arrival an event may be stamped without being dropped by the watermark.
+EARLY_ALLOWANCE_S = 3600
 
 
 def _us(s: float) -> int:
@@ -57,11 +57,13 @@ def streaming_session_agg(readings: DataFrame, keys: list[str], time_col: str, g
 
 
 def arrival_sliding_means(readings: DataFrame, key: str, value: str, size_s: float, slide_s: float,
-                          lateness_s: float, early_allowance_s: float = EARLY_ALLOWANCE_S) -> DataFrame:
+                          lateness_s: float) -> DataFrame:
     """Per key and sliding window, ``n`` and mean of ``value`` over rows that arrived in time for it.
 
     Each row is expanded to its ``size / slide`` windows first, so the
-    arrival rule is checked per window; the watermark sits on the window start.
+    arrival rule is checked per window.  The watermark follows the window start,
+    but never a time after the arrival; a stream gives parts of windows by
+    ``clock_start``, for :func:`sensorflow.streaming.windows.merge_parts`.
     """
     size, slide = _us(size_s), _us(slide_s)
     copies = -(-size // slide)
@@ -74,10 +76,14 @@ def arrival_sliding_means(readings: DataFrame, key: str, value: str, size_s: flo
     r = r.where(F.col("_ws") + F.lit(size) > F.unix_micros(F.col("_t")))
     r = r.withColumn("window_start", F.timestamp_micros("_ws")).where(
         F.col("received_at") <= F.timestamp_micros(F.col("_ws") + F.lit(size + _us(lateness_s))))
+    keys = [key, "window_start"]
     if readings.isStreaming:
-        r = r.withWatermark("window_start", f"{size + _us(lateness_s + early_allowance_s)} microseconds")
-    out = r.groupBy(key, "window_start").agg(
+        clock = F.least(F.col("_ws"), F.unix_micros("received_at"))
+        r = r.withColumn("clock_start", F.timestamp_micros(clock - F.pmod(clock, F.lit(slide))))
+        r = r.withWatermark("clock_start", f"{size + slide + _us(lateness_s)} microseconds")
+        keys.append("clock_start")
+    out = r.groupBy(*keys).agg(
         F.count(value).alias("n"), F.coalesce(F.avg(value), F.lit(float("nan"))).alias("mean"))
     return out.select(key, "window_start",
                       F.timestamp_micros(F.unix_micros("window_start") + F.lit(size)).alias("window_end"),
-                      "n", "mean")
+                      "n", "mean", *keys[2:])

@@ -9,6 +9,9 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +30,11 @@ def _start(writer, trigger: dict | None):
 
 
 def await_query(query, timeout_s: float | None = None):
-    """Wait for an ``availableNow`` query to finish; stop it if it outlives ``timeout_s``."""
+    """Wait for an ``availableNow`` query to finish; stop it and raise if it outlives ``timeout_s``."""
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if finished is False:
         query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_s} s")
     if query.exception():
         raise query.exception()
     return query
@@ -66,10 +70,27 @@ def read_log(spark: SparkSession, log_path: str, schema) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(log_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
+def await_backlog(query, rows: int, poll_s: float, most_s: float, idle: bool = False) -> None:
+    """Wait until a running query has taken in ``rows`` rows (and, with ``idle``, ended its batch).
+
+    Raises if that takes more than ``most_s``, so no partial result is taken for a whole one.
+    """
+    deadline = time.monotonic() + most_s
+    while query.exception() is None:
+        if sum(p["numInputRows"] for p in query.recentProgress) >= rows and not (idle and query.status["isTriggerActive"]):
+            return
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"the stream did not take in {rows} rows within {most_s} s")
+        time.sleep(poll_s)
+    raise query.exception()
+
+
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the greatest batch id per key: the last result emitted."""
     last = F.max("batch_id").over(Window.partitionBy(*keys))

@@ -267,8 +267,7 @@ class SessionsWithCorrections(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         batch = pd.concat(list(rows), ignore_index=True)
-        t = (pd.to_datetime(batch["event_time"], utc=True).astype("int64") // 1000).astype("int64")
-        v = batch[self.value]
+        t, v = batch["event_us"], batch[self.value]
         items = [[int(s[0]), int(s[1]), int(s[2]), float(s[3]), bool(s[4]), int(s[5]), bool(s[6]), [s]]
                  for s in self._load()]
         for us, val in zip(t, v):
@@ -336,7 +335,7 @@ def corrected_sessions(readings: DataFrame, gap_s: float, lateness_s: float, val
     The watermark trails the newest event by ``close_delay_s`` (clock skew)
     and decides when a session *closes* and is first emitted.  Rows the
     arrival rule still counts after that are not dropped as late: the
-    processor receives a copy of the event time that carries no watermark,
+    processor receives the event time as a number, free of watermark and time zone,
     and keeps each session for ``gap + lateness`` past its end to revise it.
     The final state of each session is its last revision not replaced by a
     later one (see :func:`final_sessions`).
@@ -346,7 +345,7 @@ def corrected_sessions(readings: DataFrame, gap_s: float, lateness_s: float, val
     deadline = F.timestamp_micros(F.unix_micros("event_time") + F.lit(gap_us + late_us))
     r = readings.where(F.col("event_time").isNotNull() & (F.col("received_at") <= deadline))
     r = r.withWatermark("received_at", f"{close_us} microseconds")
-    r = r.select(key, F.timestamp_micros(F.unix_micros("event_time")).alias("event_time"), value)
+    r = r.select(key, F.unix_micros("event_time").alias("event_us"), value)
     out = SESSION_REVISIONS if key == "device_id" else T.StructType(
         [T.StructField(key, T.StringType())] + SESSION_REVISIONS.fields[1:])
     return r.groupBy(key).transformWithStateInPandas(

@@ -39,14 +39,11 @@ def test_rows_just_under_one_gap_merge(spark):
     assert len(out) == 1 and out[0][4] == 2.0 and out[0][3] == 2
 
 
-def test_node_fixture_pressure_sessions(spark):
-    # The node's four readings, the last out of time order.
-    rows = [("R1", 54.0, ts(1603112520), 1), ("R1", 21.0, ts(1603113240), 2),
-            ("R1", 90.0, ts(1603115820), 3), ("R1", 32.0, ts(1603113600), 4)]
+def test_late_row_bridges_two_sessions_and_another_stays_apart(spark):
+    # Arrival order differs from time order: the third row joins the first two.
+    rows = [("d", 10.0, ts(5000), 1), ("d", 20.0, ts(6000), 2), ("d", 60.0, ts(5500), 3), ("d", 7.0, ts(9000), 4)]
     out = collect_sessions(session_mean(frame(spark, rows), ["id"], "value", 600))
-    assert [(o[1], o[2], o[3], o[4]) for o in out] == [
-        (1603112520, 1603113120, 1, 54.0), (1603113240, 1603114200, 2, 26.5),
-        (1603115820, 1603116420, 1, 90.0)]
+    assert [(o[1], o[2], o[3], o[4]) for o in out] == [(5000, 6600, 3, 30.0), (9000, 9600, 1, 7.0)]
 
 
 def test_sessions_across_bucket_blocks(spark, monkeypatch):

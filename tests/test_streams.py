@@ -12,8 +12,9 @@ from sensorflow.session import work_path
 from sensorflow.streaming import state
 from sensorflow.streaming.replay import replay_stream
 from sensorflow.streaming.sinks import latest_per_key, read_log, run_append, run_update_log, use_rocksdb
-from sensorflow.streaming.windows import arrival_window_means
-from sensorflow.plans.streams import WINDOW_MEANS
+from sensorflow.streaming.windows import arrival_window_means, merge_parts
+from sensorflow.plans import streams
+from sensorflow.plans.streams import WINDOW_MEANS, WINDOW_PARTS
 
 BASE = 1603112400
 UTC = dt.timezone.utc
@@ -66,6 +67,25 @@ def test_append_mode_emits_each_window_once(spark):
         (0, 10.0), (3600, 1.0), (200000, 3.0)]
 
 
+def test_a_clock_far_ahead_does_not_close_other_windows(spark):
+    use_rocksdb(spark)
+    landing = work_path(spark, "t-ahead")
+    ahead = 40 * 86_400
+    land(spark, landing, [[reading(1, "fast", ahead, 1.0, 0), reading(2, "k", 0, 10.0, 0)], [reading(3, "fast", ahead + 1, 3.0, 40)],
+                          [reading(4, "k", 61, 20.0, 62)], [reading(5, "k", 100, 30.0, 100)],
+                          [reading(7, "\u0000end-of-replay", 10**8, None, 10**8)]])
+    sink, ckpt = work_path(spark, "t-ahead-sink"), work_path(spark, "t-ahead-ckpt")
+    run_append(arrival_window_means(replay_stream(spark, landing, "readings"), 20, 0), sink, ckpt)
+    out = merge_parts(spark.read.schema(WINDOW_PARTS).parquet(sink)).where("n > 0").collect()
+    assert sorted((r["device_id"], r["window_start"].timestamp() - BASE, r["n"], r["mean_temperature"]) for r in out) == [
+        ("fast", ahead, 2, 2.0), ("k", 0, 1, 10.0), ("k", 60, 1, 20.0), ("k", 100, 1, 30.0)]
+
+
+def test_a_time_limit_raises_instead_of_returning_a_part(spark, sf0001):
+    with pytest.raises(TimeoutError):
+        streams.emit_on_interval(spark, sf0001, max_wait_s=0)
+
+
 def test_restart_resumes_with_state(spark):
     use_rocksdb(spark)
     landing = work_path(spark, "t-restart")

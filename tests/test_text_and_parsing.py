@@ -8,6 +8,7 @@ import re
 import pytest
 
 from sensorflow.functions.envelope import entity_columns, with_envelope
+from sensorflow.functions.parsing import strict_double, strict_long
 from sensorflow.functions.text import plain_decimal, report_sentence
 from sensorflow.plans import reports
 from sensorflow.plans.recipes import conform
@@ -22,6 +23,25 @@ def test_plain_decimal_never_uses_exponents(spark):
     assert all(float(a) == b for a, b in zip(got, [32.0, 1e7, 1e-4, 26.5, -999.0, 1015.7599999999999]))
 
 
+def test_every_double_reads_back_from_its_plain_decimal(spark):
+    values = [0.00012345678901234567, 1.2345678901234567e-30, -4.9e-324, 1.7976931348623157e308, 12345678.901234567, -1e22, 0.001, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(plain_decimal("x")).collect()]
+    assert [float(g) for g in got] == values and not any("E" in g for g in got)
+
+
+def test_text_after_a_body_is_malformed(spark):
+    good = ['{"data": []}', ' {"data": [{"id": "a,}"}]}\n', '{}']
+    bad = ['{"data": []},{"data": []}', '{"data": []}],[{"data": []}', '{"data": []}, "k":{}', '{"data": []} x', '[]', 'null', '', '{"data": 1}']
+    df = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    assert [r.valid for r in with_envelope(df).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_number_text_ends_with_its_last_digit(spark):
+    df = spark.createDataFrame([("3\n",), ("3",)], "t string")
+    assert [tuple(r) for r in df.select(strict_long("t"), strict_double("t")).collect()] == [(None, None), (3, 3.0)]
+
+
 def test_sentence_templates(spark):
     df = spark.createDataFrame([("R1", 30.0)], "id string, m double")
     assert df.select(report_sentence("temperature", "id", "m")).first()[0] == \
