@@ -24,7 +24,7 @@ from sensorflow.llm.documents import free_name, read_documents, row_key
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 #: Values that a task sorts at a time; a larger group is halved by its next bit.
-SORTED_AT_ONCE = 4_000_000
+SORTED_AT_ONCE = 2_000_000
 
 #: Bits of each byte value, lowest first.
 _BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
