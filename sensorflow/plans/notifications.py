@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.envelope import attribute_value, entity_columns, entity_event_time
+from sensorflow.functions.envelope import attribute_value, entity_columns, entity_event_time, json_type
 from sensorflow.functions.time import epoch_seconds_to_timestamp, hour_start, micros, utc_day
 from sensorflow.operators.aggregates import ratio_or_nan
 from sensorflow.operators.sessions import count_of, session_agg, sum_of
+from sensorflow.schemas import MEASURES
+from sensorflow.session import work_path
 from sensorflow.sources.notifications import parsed_notifications, read_notifications, split_malformed
 from sensorflow.sources.tables import read_table
 
@@ -141,6 +143,26 @@ def notification_session_means(spark: SparkSession, tables_dir: str) -> DataFram
                     ratio_or_nan("_sum", "n").alias("mean_temperature"))
 
 
+def recover_unclosed_notifications(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed readings of malformed bodies that one missing } before the last ] makes valid.
+
+    Some sensors never close their last entity.  Bodies that stay malformed go
+    to a quarantine at ``quarantine_path`` (default: a fresh folder under
+    ``spark.checkpoint.dir``).
+    """
+    landed = _parsed(spark, tables_dir).select("note_id", "received_at", "valid", F.col("body").alias("landed"))
+    after = F.substring_index("landed", "]", -1)
+    before = F.left("landed", F.char_length("landed") - F.char_length(after) - 1)
+    closed = F.when(~F.col("valid") & F.col("landed").contains("]"), F.concat(before, F.lit("}]"), after))
+    closed = parsed_notifications(landed.select("note_id", "received_at", "landed", F.col("valid").alias("was_valid"), closed.alias("body")))
+    closed.where(~F.col("was_valid") & ~F.col("valid")).select("note_id", "received_at", F.col("landed").alias("body")).write.mode(
+        "append").parquet(quarantine_path or work_path(spark, "unrecovered-notifications"))
+    e = all_entities(closed).select(
+        "note_id", "received_at", F.col("pos").cast("int"), *entity_columns("_e", attrs=MEASURES),
+        entity_event_time("_e", "received_at").alias("event_time"), json_type("_e").startswith("OBJECT").alias("_object"))
+    return e.where("_object").drop("_object")
+
+
 def notification_ingest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed row stamped with its ingestion time: the arrival time, stable on replay."""
     return read_notifications(spark, tables_dir).select(
@@ -227,5 +249,16 @@ SELECT device_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(u
        count(v) AS n, avg(v) AS mean_temperature
 FROM s GROUP BY device_id, sid"""
 
+RECOVER_UNCLOSED_NOTIFICATIONS_SQL = _PARSED + f""",
+f AS (SELECT note_id, received_at, regexp_replace(body, '\\]([^\\]]*)$', '}}]\\1') AS fixed FROM v WHERE NOT valid AND body LIKE '%]%'),
+w AS (SELECT note_id, received_at, CASE WHEN coalesce(TRY(json_valid(fixed)), false) THEN CAST(fixed AS JSON) END AS j FROM f),
+e AS (SELECT note_id, received_at, CAST(i AS INTEGER) AS pos, json_extract(j, '$.data[' || i || ']') AS ent
+      FROM w, range(CAST(coalesce(json_array_length(j, '$.data'), 0) AS BIGINT)) AS t(i)
+      WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'ARRAY')
+SELECT note_id, received_at, pos, {_str('$.id', 'ent')} AS device_id, {_str('$.type', 'ent')} AS device_type,
+       {", ".join(f"{_num(f'$.{m}.value', 'ent')} AS {m}" for m in MEASURES)},
+       coalesce(make_timestamp(CAST(round({_num('$.timestamp.value', 'ent')} * 1000000) AS BIGINT)), received_at) AS event_time
+FROM e WHERE json_type(ent) = 'OBJECT'"""
+
 NOTIFICATION_INGEST_TIME_SQL = """
 SELECT note_id, received_at AS ingest_time FROM notifications"""

@@ -42,11 +42,11 @@ def non_blank_key(col: str = "device_id"):
     return F.col(col).isNotNull() & (F.col(col) != F.lit(""))
 
 
-def quarantine_reason():
+def quarantine_reason(key: str = "device_id", time: str = "timestamp"):
     """Why a reading fails validation, or null when it is valid."""
-    return (F.when(F.col("device_id").isNull(), F.lit("missing device_id"))
-            .when(F.col("device_id") == F.lit(""), F.lit("empty device_id"))
-            .when(F.col("timestamp").isNull(), F.lit("missing timestamp")))
+    return (F.when(F.col(key).isNull(), F.lit("missing device_id"))
+            .when(F.col(key) == F.lit(""), F.lit("empty device_id"))
+            .when(F.col(time).isNull(), F.lit("missing timestamp")))
 
 
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
