@@ -27,17 +27,17 @@ def _parsed(spark, tables_dir, *cols) -> DataFrame:
     return parsed_notifications(n)
 
 
-def parse_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed row with ``valid``, ``n_entities`` and ``subscription_id`` (null when malformed)."""
+def parse_notifications(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every landed row with ``valid``, ``n_entities`` and ``subscription_id`` (null when malformed).
+
+    Malformed rows are also written to a quarantine at ``quarantine_path``
+    (default: a fresh folder under ``spark.checkpoint.dir``).
+    """
     p = _parsed(spark, tables_dir)
+    split_malformed(p)[1].write.mode("append").parquet(quarantine_path or work_path(spark, "malformed-notifications"))
     return p.select("note_id", "received_at", "valid", "n_entities", "subscription_id", "body")
 
 
-def notification_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed rows, kept with note_id, received_at and body for follow-up."""
-    return split_malformed(_parsed(spark, tables_dir))[1]
-
-
 def first_entities(p: DataFrame) -> DataFrame:
     """Valid rows with at least one entity, with ``_e`` = data[0].
 
@@ -128,7 +128,7 @@ def notification_latency_quantiles(spark: SparkSession, tables_dir: str,
 def notification_readings(p: DataFrame) -> DataFrame:
     """Every entity with a string id and a numeric temperature, as a timed reading."""
     e = all_entities(p).select(
-        "note_id", "pos", *entity_columns("_e"),
+        "note_id", "received_at", "pos", *entity_columns("_e"),
         entity_event_time("_e", "received_at").alias("event_time"))
     return e.where(F.col("device_id").isNotNull() & F.col("temperature").isNotNull())
 

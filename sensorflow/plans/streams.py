@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow import schemas
-from sensorflow.functions.time import event_time
-from sensorflow.operators.aggregates import cap_mean
-from sensorflow.plans.notifications import _NUM, _PARSED, _STR
+from sensorflow.functions.time import event_time, plus_seconds, utc_day
+from sensorflow.operators.aggregates import cap_mean, ratio_or_nan
+from sensorflow.operators.sessions import count_of, rekey_buckets, sessions_from_buckets, sum_of, time_buckets
+from sensorflow.plans.notifications import _ENTITIES, _NUM, _PARSED, _STR, SESSION_GAP_S, notification_readings
 from sensorflow.session import work_path
-from sensorflow.sources.notifications import read_notifications
+from sensorflow.sources.notifications import parsed_notifications, read_notifications
 from sensorflow.sources.readings import non_blank_key, read_readings
 from sensorflow.streaming import ingest, state
-from sensorflow.streaming.replay import END_MARKER_KEY, replay_stream, stage_table
-from sensorflow.streaming.sessions import arrival_sliding_means, streaming_session_agg
+from sensorflow.streaming.replay import END_MARKER_KEY, arrival_days, replay_stream, stage_table
+from sensorflow.streaming.sessions import arrival_sliding_means
 from sensorflow.streaming.sinks import await_backlog, latest_per_key, read_log, run_append, run_update_log, use_rocksdb
 from sensorflow.streaming.windows import arrival_window_means, merge_parts
 
@@ -51,26 +52,26 @@ def _not_marker(df: DataFrame, key: str = "device_id") -> DataFrame:
     return df.where(F.col(key).isNull() | (F.col(key) != F.lit(END_MARKER_KEY)))
 
 
-def _replayed_readings(spark, tables_dir, end_marker) -> DataFrame:
+def _replayed_readings(spark, tables_dir, end_marker=False, run_dir=None) -> DataFrame:
     use_rocksdb(spark)
-    landed = stage_table(spark, read_readings(spark, tables_dir), "readings", end_marker=end_marker)
+    landed = stage_table(spark, read_readings(spark, tables_dir), "readings", end_marker=end_marker, run_dir=run_dir)
     return replay_stream(spark, landed, "readings")
 
 
-def on_time_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def on_time_window_means(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """20 s tumbling means per device, each window emitted once when it closes; late rows dropped."""
-    stream = _replayed_readings(spark, tables_dir, end_marker=True)
+    stream = _replayed_readings(spark, tables_dir, end_marker=True, run_dir=run_dir)
     out = arrival_window_means(stream, 20, 0)
-    sink, ckpt = work_path(spark, "on-time-means"), work_path(spark, "on-time-means-ckpt")
+    sink, ckpt = work_path(spark, "on-time-means", run_dir), work_path(spark, "on-time-means-ckpt", run_dir)
     run_append(out, sink, ckpt)
     return _not_marker(merge_parts(spark.read.schema(WINDOW_PARTS).parquet(sink)))
 
 
-def late_corrected_window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_corrected_window_means(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """20 s tumbling means per device, re-emitted while rows up to a day late arrive; last result kept."""
-    stream = _replayed_readings(spark, tables_dir, end_marker=False)
+    stream = _replayed_readings(spark, tables_dir, end_marker=False, run_dir=run_dir)
     out = arrival_window_means(stream, 20, 86_400)
-    log, ckpt = work_path(spark, "late-means-log"), work_path(spark, "late-means-ckpt")
+    log, ckpt = work_path(spark, "late-means-log", run_dir), work_path(spark, "late-means-ckpt", run_dir)
     run_update_log(out, log, ckpt)
     return _latest_windows(spark, log)
 
@@ -97,17 +98,16 @@ def emit_on_interval(spark: SparkSession, tables_dir: str, refresh_s: float = 60
     return _latest_windows(spark, log)
 
 
-def _replayed_notifications(spark, tables_dir, end_marker) -> DataFrame:
+def _replayed_notifications(spark, tables_dir, run_dir=None) -> DataFrame:
     use_rocksdb(spark)
-    landed = stage_table(spark, read_notifications(spark, tables_dir), "notifications",
-                         end_marker=end_marker)
+    landed = stage_table(spark, read_notifications(spark, tables_dir), "notifications", run_dir=run_dir)
     return replay_stream(spark, landed, "notifications")
 
 
-def land_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_notifications(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The notification stream landed unchanged, exactly once, into a checkpointed table."""
-    stream = _replayed_notifications(spark, tables_dir, end_marker=False)
-    sink, ckpt = work_path(spark, "landed-notifications"), work_path(spark, "landed-notifications-ckpt")
+    stream = _replayed_notifications(spark, tables_dir, run_dir)
+    sink, ckpt = work_path(spark, "landed-notifications", run_dir), work_path(spark, "landed-notifications-ckpt", run_dir)
     run_append(ingest.landed_notifications(stream), sink, ckpt)
     return spark.read.schema(schemas.NOTIFICATIONS).parquet(sink)
 
@@ -116,10 +116,10 @@ HISTORY = T.StructType(list(schemas.READINGS.fields) + [
     T.StructField("event_time", T.TimestampType()), T.StructField("date", T.DateType())])
 
 
-def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reading_history(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every reading appended to a date-partitioned history, read back in seq order."""
-    stream = _replayed_readings(spark, tables_dir, end_marker=False)
-    sink, ckpt = work_path(spark, "reading-history"), work_path(spark, "reading-history-ckpt")
+    stream = _replayed_readings(spark, tables_dir, end_marker=False, run_dir=run_dir)
+    sink, ckpt = work_path(spark, "reading-history", run_dir), work_path(spark, "reading-history-ckpt", run_dir)
     run_append(ingest.history_rows(stream), sink, ckpt, partition_by=["date"])
     return spark.read.schema(HISTORY).parquet(sink).select(*HISTORY.fieldNames()).orderBy("seq")
 
@@ -132,18 +132,18 @@ INGESTED = T.StructType([
     T.StructField("event_time", T.TimestampType()), T.StructField("date", T.DateType())])
 
 
-def notification_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notification_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Typed readings from each valid body's first entity, appended to a date-partitioned table.
 
     Malformed bodies go to a quarantine table by a second query over the same
     landing folder; each query has its own checkpoint.
     """
     use_rocksdb(spark)
-    landed = stage_table(spark, read_notifications(spark, tables_dir), "notifications")
-    sink, ckpt = work_path(spark, "ingested-readings"), work_path(spark, "ingested-readings-ckpt")
+    landed = stage_table(spark, read_notifications(spark, tables_dir), "notifications", run_dir=run_dir)
+    sink, ckpt = work_path(spark, "ingested-readings", run_dir), work_path(spark, "ingested-readings-ckpt", run_dir)
     run_append(ingest.typed_first_entities(replay_stream(spark, landed, "notifications")), sink, ckpt,
                partition_by=["date"])
-    q_sink, q_ckpt = work_path(spark, "ingest-quarantine"), work_path(spark, "ingest-quarantine-ckpt")
+    q_sink, q_ckpt = work_path(spark, "ingest-quarantine", run_dir), work_path(spark, "ingest-quarantine-ckpt", run_dir)
     run_append(ingest.malformed_notifications(replay_stream(spark, landed, "notifications")), q_sink, q_ckpt)
     return spark.read.schema(INGESTED).parquet(sink).select(*INGESTED.fieldNames())
 
@@ -153,24 +153,37 @@ SESSION_MEANS = T.StructType([
     T.StructField("session_end", T.TimestampType()), T.StructField("n", T.LongType()),
     T.StructField("mean_temperature", T.DoubleType())])
 
-FLEET_SESSIONS = T.StructType(SESSION_MEANS.fields[1:])
+def _bucketed_sessions(rows: DataFrame, keys: list[str], gap_s: float, log: str, checkpoint: str) -> DataFrame:
+    """Sessions of a stream of timed temperatures, whatever its order: ``n`` and ``mean_temperature``.
+
+    Each micro-batch adds one row per key and gap-wide bucket to a log, and
+    sessions are built from the log when it is read.  Nothing is too late, and
+    no key's readings meet in one task.
+    """
+    partials = [count_of("temperature", "n"), sum_of("temperature", "_sum")]
+    run_update_log(rows, log, checkpoint, of_batch=lambda batch, _: time_buckets(batch, keys, "event_time", gap_s, partials))
+    fields = [*(rows.schema[k] for k in keys), *(T.StructField(c, T.LongType()) for c in ("_b", "_lo", "_hi", "n")),
+              T.StructField("_sum", T.DoubleType())]
+    buckets = rekey_buckets(read_log(rows.sparkSession, log, T.StructType(fields)), keys, partials)
+    return sessions_from_buckets(buckets, keys, gap_s, partials).select(
+        *keys, "session_start", "session_end", "n", ratio_or_nan("_sum", "n").alias("mean_temperature"))
 
 
-def live_session_monitor(spark: SparkSession, tables_dir: str, cap: float = 500.0,
-                         max_lateness_s: float = 7 * 86_400) -> DataFrame:
+def live_session_monitor(spark: SparkSession, tables_dir: str, cap: float = 500.0, run_dir: str | None = None) -> DataFrame:
     """Fleet-wide mean temperature in 10 s sessions from the notification stream, capped at ``cap``."""
-    stream = _replayed_notifications(spark, tables_dir, end_marker=True)
-    first = ingest.typed_first_entities(stream).where(F.col("temperature").isNotNull())
-    first = first.withColumn("_marker", F.col("device_id").eqNullSafe("end-of-replay"))
-    sessions = streaming_session_agg(
-        first, [], "event_time", 10, max_lateness_s,
-        [F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("_mean"),
-         F.max(F.col("_marker").cast("int")).alias("_m")])
-    out = sessions.where(F.col("_m") == 0).select(
-        "session_start", "session_end", "n", cap_mean("_mean", cap).alias("mean_temperature"))
-    sink, ckpt = work_path(spark, "live-sessions"), work_path(spark, "live-sessions-ckpt")
-    run_append(out, sink, ckpt)
-    return spark.read.schema(FLEET_SESSIONS).parquet(sink)
+    first = ingest.typed_first_entities(_replayed_notifications(spark, tables_dir, run_dir))
+    sessions = _bucketed_sessions(first.where(F.col("temperature").isNotNull()), [], 10,
+                                  work_path(spark, "live-sessions", run_dir), work_path(spark, "live-sessions-ckpt", run_dir))
+    return sessions.withColumn("mean_temperature", cap_mean("mean_temperature", cap))
+
+
+def notification_session_means_stream(spark: SparkSession, tables_dir: str, lateness_s: float = 86_400,
+                                      run_dir: str | None = None) -> DataFrame:
+    """Per-device 600 s session means straight from the notification stream, over entities that arrived in time."""
+    rows = notification_readings(parsed_notifications(_replayed_notifications(spark, tables_dir, run_dir)))
+    rows = rows.where(F.col("received_at") <= plus_seconds("event_time", SESSION_GAP_S + lateness_s))
+    return _bucketed_sessions(rows, ["device_id"], SESSION_GAP_S, work_path(spark, "note-sessions", run_dir),
+                              work_path(spark, "note-sessions-ckpt", run_dir))
 
 
 def _timed_stream(stream: DataFrame) -> DataFrame:
@@ -178,16 +191,16 @@ def _timed_stream(stream: DataFrame) -> DataFrame:
 
 
 def late_corrected_session_means(spark: SparkSession, tables_dir: str,
-                                 lateness_s: float = 86_400) -> DataFrame:
+                                 lateness_s: float = 86_400, run_dir: str | None = None) -> DataFrame:
     """Per-device 600 s session means over rows that arrived within the allowed lateness.
 
     The stream emits each session when it closes and a new revision, naming
     the sessions it replaces, whenever late rows change it; the job returns
     each session's final revision.
     """
-    stream = _timed_stream(_replayed_readings(spark, tables_dir, end_marker=True))
+    stream = _timed_stream(_replayed_readings(spark, tables_dir, end_marker=True, run_dir=run_dir))
     revisions = state.corrected_sessions(stream, 600, lateness_s, "temperature")
-    sink, ckpt = work_path(spark, "late-sessions"), work_path(spark, "late-sessions-ckpt")
+    sink, ckpt = work_path(spark, "late-sessions", run_dir), work_path(spark, "late-sessions-ckpt", run_dir)
     run_append(revisions, sink, ckpt)
     final = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(sink))
     return _not_marker(final.withColumnRenamed("mean", "mean_temperature"))
@@ -199,7 +212,7 @@ REPORT = T.StructType([
     T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType())])
 
 
-def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float = 86_400) -> DataFrame:
+def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float = 86_400, run_dir: str | None = None) -> DataFrame:
     """Streaming node report: final sliding temperature means and session pressure means.
 
     One streaming query per metric, both over the same landing folder, each
@@ -208,7 +221,7 @@ def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float =
     sessions they replace) when late rows change them; the final revisions are returned.
     """
     use_rocksdb(spark)
-    landed = stage_table(spark, read_readings(spark, tables_dir), "readings", end_marker=True)
+    landed = stage_table(spark, read_readings(spark, tables_dir), "readings", end_marker=True, run_dir=run_dir)
 
     def keyed():
         s = _timed_stream(replay_stream(spark, landed, "readings"))
@@ -217,8 +230,8 @@ def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float =
 
     temp = arrival_sliding_means(keyed(), "device_id", "temperature", 20, 5, lateness_s)
     press = state.corrected_sessions(keyed(), 600, lateness_s, "pressure")
-    t_sink, t_ckpt = work_path(spark, "report-temperature"), work_path(spark, "report-temperature-ckpt")
-    p_sink, p_ckpt = work_path(spark, "report-pressure"), work_path(spark, "report-pressure-ckpt")
+    t_sink, t_ckpt = work_path(spark, "report-temperature", run_dir), work_path(spark, "report-temperature-ckpt", run_dir)
+    p_sink, p_ckpt = work_path(spark, "report-pressure", run_dir), work_path(spark, "report-pressure-ckpt", run_dir)
     run_append(temp, t_sink, t_ckpt)
     run_append(press, p_sink, p_ckpt)
     fields = REPORT.fields[1:]
@@ -253,22 +266,55 @@ def latest_state(readings: DataFrame) -> DataFrame:
                       F.col("_l.pressure").alias("pressure"), F.col("_l.humidity").alias("humidity"))
 
 
-def device_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current-state row per device, upserted as readings arrive.
+def merged_states(states: DataFrame) -> DataFrame:
+    """One state per device from states over different readings."""
+    last = F.max(F.struct("last_seen", "last_seq", "temperature", "pressure", "humidity"))
+    merged = states.groupBy("device_id").agg(F.sum("readings_seen").alias("readings_seen"), F.min("first_seen").alias("first_seen"),
+                                             last.alias("_l"))
+    return merged.select("device_id", "readings_seen", "first_seen", "_l.*").select(*LATEST_STATE.fieldNames())
 
-    Each micro-batch's changed device rows are written under their batch id;
-    the state table is the latest row per device.
+
+DAILY_STATE = T.StructType([T.StructField("batch_day", T.DateType()), *LATEST_STATE.fields])
+
+
+def keep_device_state(readings: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Upsert a stream of readings into a table of one row per device; returns all its versions.
+
+    Each micro-batch writes the next version under its batch id, from the
+    version before and its own readings, so a batch that runs again counts
+    once.  ``batch_day`` is the last UTC day on which a reading of the batch arrived.
     """
-    stream = _replayed_readings(spark, tables_dir, end_marker=False)
-    log, ckpt = work_path(spark, "device-state-log"), work_path(spark, "device-state-ckpt")
-    run_update_log(latest_state(stream), log, ckpt)
-    return latest_per_key(read_log(spark, log, LATEST_STATE), ["device_id"])
+    def upsert(batch: DataFrame, batch_id: int) -> DataFrame:
+        before = read_log(batch.sparkSession, table, DAILY_STATE).where(F.col("batch_id") == batch_id - 1)
+        day = batch.agg(F.max(utc_day("received_at"))).first()[0]
+        states = merged_states(before.select(*LATEST_STATE.fieldNames()).unionByName(latest_state(batch)))
+        return states.select(F.lit(day).cast("date").alias("batch_day"), "*")
+
+    run_update_log(readings, table, checkpoint, of_batch=upsert)
+    return read_log(readings.sparkSession, table, DAILY_STATE)
 
 
-def dedupe_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_latest_state(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """One current-state row per device, upserted as readings arrive."""
+    versions = keep_device_state(_replayed_readings(spark, tables_dir, run_dir=run_dir),
+                                 work_path(spark, "device-state", run_dir), work_path(spark, "device-state-ckpt", run_dir))
+    last = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(last)).select(*LATEST_STATE.fieldNames())
+
+
+def device_state_history(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The device state table as it stood after each UTC day of arrivals, one micro-batch per day."""
+    use_rocksdb(spark)
+    readings = read_readings(spark, tables_dir)
+    landed = stage_table(spark, readings, "readings", run_dir=run_dir, cuts=arrival_days(readings))
+    return keep_device_state(replay_stream(spark, landed, "readings"), work_path(spark, "device-state", run_dir),
+                             work_path(spark, "device-state-ckpt", run_dir)).drop("batch_id")
+
+
+def dedupe_readings_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming removal of repeated readings, each remembered for one day after it arrives."""
-    stream = _replayed_readings(spark, tables_dir, end_marker=False)
-    sink, ckpt = work_path(spark, "deduped-readings"), work_path(spark, "deduped-readings-ckpt")
+    stream = _replayed_readings(spark, tables_dir, end_marker=False, run_dir=run_dir)
+    sink, ckpt = work_path(spark, "deduped-readings", run_dir), work_path(spark, "deduped-readings-ckpt", run_dir)
     run_append(state.dedupe_within(stream), sink, ckpt)
     return spark.read.schema(schemas.READINGS).parquet(sink)
 
@@ -322,6 +368,16 @@ SELECT device_id, readings_seen, first_seen, last_seen, x.seq AS last_seq, x.tem
 
 DEVICE_LATEST_STATE_SQL = LATEST_STATE_SQL
 
+DEVICE_STATE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT CAST(received_at AS DATE) AS batch_day FROM readings),
+r AS (SELECT *, make_timestamp(CAST(round("timestamp" * 1000000) AS BIGINT)) AS et FROM readings
+      WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL),
+l AS (SELECT batch_day, device_id, arg_max(struct_pack(seq, temperature, pressure, humidity), struct_pack(et, seq)) AS x,
+             count(*) AS readings_seen, min(et) AS first_seen, max(et) AS last_seen
+      FROM d JOIN r ON CAST(r.received_at AS DATE) <= batch_day GROUP BY 1, 2)
+SELECT batch_day, device_id, readings_seen, first_seen, last_seen, x.seq AS last_seq, x.temperature AS temperature,
+       x.pressure AS pressure, x.humidity AS humidity FROM l"""
+
 _NODE_PRESSURE = _LATE_SESSIONS.format(
     key="device_id", value="pressure", where="device_id IS NOT NULL AND device_id <> ''",
     gap=600_000_000, late=86_400_000_000, mean="mean")
@@ -366,6 +422,19 @@ SELECT make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 100000
        count(*) AS n, least(avg(v), 500.0) AS mean_temperature
 FROM s GROUP BY sid"""
 
+NOTIFICATION_SESSION_MEANS_STREAM_SQL = _ENTITIES + f""",
+r AS (SELECT {_STR.format(x="json_extract(ent, '$.id')")} AS device_id,
+             {_NUM.format(x="json_extract(ent, '$.temperature.value')")} AS v, epoch_us(received_at) AS ra,
+             coalesce(CAST(round({_NUM.format(x="json_extract(ent, '$.timestamp.value')")} * 1000000) AS BIGINT),
+                      epoch_us(received_at)) AS us FROM e),
+c AS (SELECT * FROM r WHERE device_id IS NOT NULL AND v IS NOT NULL AND ra <= us + 600000000 + 86400000000),
+f AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY device_id ORDER BY us) < 600000000
+                     THEN 0 ELSE 1 END AS nf FROM c),
+s AS (SELECT *, sum(nf) OVER (PARTITION BY device_id ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT device_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 600000000) AS session_end,
+       count(*) AS n, avg(v) AS mean_temperature
+FROM s GROUP BY device_id, sid"""
+
 
 FIRED = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("fired_at", T.TimestampType()),
                       T.StructField("status", T.StringType()), T.StructField("cleared", T.LongType())])

@@ -74,6 +74,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return root
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique (not yet existing) sub-folder of the checkpoint root for one run of a job."""
+def work_path(spark: SparkSession, name: str, run_dir: str | None = None) -> str:
+    """A folder for one run of a job: ``name`` in ``run_dir``, which a later call can continue.
+
+    Without ``run_dir``, a fresh, unique (not yet existing) sub-folder of the checkpoint root.
+    """
+    if run_dir:
+        return f"{run_dir.rstrip('/')}/{name}"
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -16,13 +16,17 @@ their results.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorflow import schemas
+from sensorflow.functions.time import MICROS, micros, utc_day
 from sensorflow.session import work_path
+from sensorflow.streaming.sinks import read_if_written
 
 # Key and time of the end-of-replay marker row.
 END_MARKER_KEY = "\u0000end-of-replay"
@@ -41,19 +45,31 @@ class Landing(NamedTuple):
     files: int
 
 
-def land_in_arrival_order(df: DataFrame, arrival_col: str, path: str, chunks: int = 4) -> Landing:
-    """Append ``df`` to ``path`` as ``chunks`` arrival ranges, earliest arrivals first."""
-    files = max(1, round(df.count() / chunks / ROWS_PER_FILE))
-    micros = F.unix_micros(F.col(arrival_col))
-    probs = [i / chunks for i in range(1, chunks)]
-    cuts = df.select(micros.alias("_a")).approxQuantile("_a", probs, BOUNDARY_ERROR) if chunks > 1 else []
+LANDED = T.StructType([T.StructField("path", T.StringType()), T.StructField("files", T.LongType())])
+
+
+def arrival_days(df: DataFrame, arrival_col: str = "received_at") -> list[int]:
+    """Where the UTC days with arrivals end, but for the last, in microseconds: cuts that give one range per day."""
+    days = df.select(utc_day(arrival_col).alias("_d")).where(F.col("_d").isNotNull()).distinct()
+    ends = days.select((F.unix_date("_d").cast("bigint") + 1) * F.lit(86_400 * MICROS) - 1)
+    return sorted(end for (end,) in ends.collect())[:-1]
+
+
+def land_in_arrival_order(df: DataFrame, arrival_col: str, path: str, chunks: int = 4,
+                          cuts: list[int] | None = None) -> Landing:
+    """Append ``df`` to ``path`` by arrival range, earliest first: ``chunks`` like ranges, or those between ``cuts``."""
+    if cuts is None:
+        probs = [i / chunks for i in range(1, chunks)]
+        cuts = df.select(micros(arrival_col).alias("_a")).approxQuantile("_a", probs, BOUNDARY_ERROR) if probs else []
     edges = [None] + sorted(set(cuts)) + [None]
+    files = max(1, round(df.count() / (len(edges) - 1) / ROWS_PER_FILE))
     for lo, hi in zip(edges[:-1], edges[1:]):
+        # Compared with a constant, the arrival time is filtered by the scan.
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (micros > F.lit(int(lo)))
+            cond = cond & (F.col(arrival_col) > F.timestamp_micros(F.lit(int(lo))))
         if hi is not None:
-            cond = cond & (micros <= F.lit(int(hi)))
+            cond = cond & (F.col(arrival_col) <= F.timestamp_micros(F.lit(int(hi))))
         part = df.where(cond if lo is not None else (cond | F.col(arrival_col).isNull()))
         part.repartition(files).write.mode("append").parquet(path)
     return Landing(path, files)
@@ -67,23 +83,21 @@ def readings_end_marker(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([row], schemas.READINGS)
 
 
-def notifications_end_marker(spark: SparkSession) -> DataFrame:
-    ts = END_MARKER_TIME.timestamp()
-    body = ('{"data": [{"id": "%s", "temperature": {"type": "Float", "value": 0, "metadata": {}}, '
-            '"timestamp": {"type": "Float", "value": %d, "metadata": {}}}]}' % ("end-of-replay", ts))
-    row = {"note_id": None, "received_at": END_MARKER_TIME, "service": END_MARKER_KEY,
-           "service_path": END_MARKER_KEY, "content_type": "application/json", "body": body}
-    return spark.createDataFrame([row], schemas.NOTIFICATIONS)
-
-
 def stage_table(spark: SparkSession, df: DataFrame, name: str, chunks: int = 3,
-                end_marker: bool = False) -> Landing:
-    """Land a table (``readings`` or ``notifications``) for replay."""
-    path = work_path(spark, f"landing-{name}")
-    landing = land_in_arrival_order(df, "received_at", path, chunks)
+                end_marker: bool = False, run_dir: str | None = None, cuts: list[int] | None = None) -> Landing:
+    """Land a table (``readings`` or ``notifications``) for replay; only readings have an end marker.
+
+    ``run_dir`` keeps a record of what has been landed whole, and a later call returns that.
+    """
+    record = work_path(spark, f"landing-record-{name}", run_dir)
+    if run_dir and (done := read_if_written(spark, record, LANDED).take(1)):
+        return Landing(*done[0])
+    path = work_path(spark, f"landing-{name}-{uuid.uuid4().hex[:12]}", run_dir)
+    landing = land_in_arrival_order(df, "received_at", path, chunks, cuts)
     if end_marker:
-        marker = readings_end_marker(spark) if name == "readings" else notifications_end_marker(spark)
-        marker.coalesce(1).write.mode("append").parquet(path)
+        readings_end_marker(spark).coalesce(1).write.mode("append").parquet(path)
+    if run_dir:
+        spark.createDataFrame([landing], LANDED).coalesce(1).write.mode("append").parquet(record)
     return landing
 
 

@@ -1,61 +1,17 @@
-"""Streaming session means with arrival-based lateness.
-
-A row counts only if it arrived no later than its event time plus the gap
-plus the allowed lateness -- the latest moment its own session could still
-be open for it.  As with the window jobs this rule is a filter, and the
-event-time watermark trails far enough behind (lateness + gap + a clock-skew
-allowance) that it never drops a row the rule counts; each session is
-emitted once, final, when the watermark passes its end.
-
-Spark merges sessions whose windows touch, so the gap is passed one
-microsecond short and the reported end moved back by that microsecond:
-rows exactly one gap apart stay in separate sessions.  Sessions are merged
-inside each input partition before the shuffle, so even a fleet-wide
-session key moves only partial sessions, not rows.
-"""
+"""Streaming sliding-window means with an arrival-based lateness rule."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
-# How far ahead of its arrival an event may be stamped without being dropped by the watermark.
-EARLY_ALLOWANCE_S = 3600
 
 
 def _us(s: float) -> int:
     return int(round(s * MICROS))
 
 
-def session_column(time_col: str, gap_s: float) -> Column:
-    return F.session_window(time_col, f"{_us(gap_s) - 1} microseconds")
-
-
-def streaming_session_agg(readings: DataFrame, keys: list[str], time_col: str, gap_s: float,
-                          lateness_s: float, aggs: list[Column],
-                          early_allowance_s: float = EARLY_ALLOWANCE_S) -> DataFrame:
-    """Per key and session, ``aggs`` over counted rows; adds session_start and session_end.
-
-    ``keys`` may be empty for one fleet-wide session stream.
-    """
-    spark = readings.sparkSession
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    deadline = F.timestamp_micros(F.unix_micros(F.col(time_col)) + F.lit(_us(gap_s + lateness_s)))
-    r = readings.where(F.col(time_col).isNotNull() & (F.col("received_at") <= deadline))
-    if readings.isStreaming:
-        r = r.withWatermark(time_col, f"{_us(lateness_s + gap_s + early_allowance_s)} microseconds")
-    # A fleet-wide stream still needs a grouping key: a constant computed from
-    # a column, which the optimizer cannot fold away.
-    fleet = F.pmod(F.xxhash64(F.col(time_col)), F.lit(1)).alias("_fleet")
-    group_keys = [F.col(k) for k in keys] if keys else [fleet]
-    out = r.groupBy(*group_keys, session_column(time_col, gap_s).alias("_s")).agg(*aggs)
-    rest = [c for c in out.columns if c not in keys and c not in ("_s", "_fleet")]
-    return out.select(*keys, F.col("_s.start").alias("session_start"),
-                      F.timestamp_micros(F.unix_micros(F.col("_s.end")) + F.lit(1)).alias("session_end"),
-                      *rest)
-
-
 def arrival_sliding_means(readings: DataFrame, key: str, value: str, size_s: float, slide_s: float,
                           lateness_s: float) -> DataFrame:
     """Per key and sliding window, ``n`` and mean of ``value`` over rows that arrived in time for it.

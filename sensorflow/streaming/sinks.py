@@ -3,17 +3,20 @@
 * :func:`run_append` -- file sink in append mode: exactly once through the
   sink's own commit log; optionally partitioned.
 * :func:`run_update_log` -- for update-mode results: each micro-batch is
-  written to ``batch_id=N`` (an overwrite, so a re-run batch replaces
-  itself), and :func:`latest_per_key` reads back the last result per key.
+  written to a folder of its own, and :func:`read_log` takes the last attempt at
+  each, so a batch that runs again after a stop counts once;
+  :func:`latest_per_key` gives the last result per key.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,10 +56,12 @@ def run_append(df: DataFrame, sink_path: str, checkpoint: str, partition_by: lis
 
 
 def run_update_log(df: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None,
-                   output_mode: str = "update", wait: bool = True):
-    """Write every micro-batch's rows, tagged with its batch id, idempotently."""
+                   output_mode: str = "update", wait: bool = True,
+                   of_batch: Callable[[DataFrame, int], DataFrame] | None = None):
+    """Write every micro-batch's rows, or what ``of_batch(rows, batch_id)`` makes of them, under its batch id."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        rows = of_batch(batch, batch_id) if of_batch else batch
+        rows.write.parquet(f"{log_path}/batch_id={batch_id}/attempt={time.time_ns()}")
 
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -64,16 +69,23 @@ def run_update_log(df: DataFrame, log_path: str, checkpoint: str, trigger: dict
     return await_query(q) if wait else q
 
 
-def read_log(spark: SparkSession, log_path: str, schema) -> DataFrame:
-    """All rows of an update log with their ``batch_id`` (empty when nothing was written)."""
-    from pyspark.sql import types as T
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a parquet folder, none when it does not exist yet."""
     try:
-        return spark.read.schema(full).parquet(log_path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
+    """All rows of an update log with their ``batch_id`` (empty when nothing was written)."""
+    batch = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())]
+    log = read_if_written(spark, log_path, T.StructType([*schema.fields, *batch]))
+    # One row per micro-batch, from the folder names.
+    last = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(F.broadcast(last), ["batch_id", "attempt"]).select(*schema.fieldNames(), "batch_id")
 
 
 def await_backlog(query, rows: int, poll_s: float, most_s: float, idle: bool = False) -> None:
