@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from unicodedata import normalize
@@ -21,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensorflow.llm.documents import free_name, read_documents, tokenizer_file
 from sensorflow.llm.remembered import Remembered
+from sensorflow.session import work_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that one task packs; more pieces make more tasks.
 PIECES_PER_TASK = 40_000
 
-PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "piece int, start bigint, length bigint, ids binary"
 
 
 def word_ids(path: str) -> Remembered:
@@ -65,8 +65,8 @@ def encode_text(text: bytes, ids: Remembered) -> bytes:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
-    """One row per piece: id, ``piece`` number, ``start`` in the document, ``length``, ``ids_crc32`` and, if asked, ``ids``.
+                 capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """One row per piece: id, ``piece`` number, ``start`` in the document, ``length`` and ``ids``.
 
     A null text counts as empty, which gives one piece that holds the
     separator alone.  ``ids`` are little-endian 32-bit integers.
@@ -75,21 +75,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         ids = word_ids(tokenizer)
         end, width = np.array([END_ID], "<u4").tobytes(), capacity * 4
         for batch in batches:
-            rows, columns = [], ([], [], [], [], [])
+            rows, columns = [], ([], [], [], [])
             for i, text in enumerate(batch.column(1).to_pylist()):
                 data = encode_text(text or b"", ids) + end
                 for piece, at in enumerate(range(0, len(data), width)):
                     part = data[at:at + width]
                     rows.append(i)
-                    for column, value in zip(columns, (piece, at // 4, len(part) // 4, zlib.crc32(part), part)):
+                    for column, value in zip(columns, (piece, at // 4, len(part) // 4, part)):
                         column.append(value)
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            arrays = [batch.column(0).take(pa.array(rows, pa.int64())), *arrays[:5 if with_ids else 4]]
-            yield pa.RecordBatch.from_arrays(arrays, names=[id_col, "piece", "start", "length", "ids_crc32", "ids"][:len(arrays)])
+            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
+            arrays = [batch.column(0).take(pa.array(rows, pa.int64())), *arrays]
+            yield pa.RecordBatch.from_arrays(arrays, names=[id_col, "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col), F.col(text_col).cast("binary"))
-            .mapInArrow(cut, f"`{id_col}` {kind}, {PIECES}" + ", ids binary" * with_ids))
+            .mapInArrow(cut, f"`{id_col}` {kind}, {PIECES}"))
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,10 +151,22 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = SEQUENCE
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Pieces of all documents and their places in as few sequences as possible."""
-    return pack(token_pieces(docs, tokenizer or tokenizer_file("word_bpe_49k.json")))
+    """Pieces of all documents with their ids and their places in as few sequences as possible.
+
+    The pieces are written once to a fresh folder under ``spark.checkpoint.dir``.
+    Only their lengths are packed; the ids then join their places.
+    """
+    folder = work_path(docs.sparkSession, "pieces")
+    pieces = token_pieces(docs, tokenizer or tokenizer_file("word_bpe_49k.json"))
+    row = free_name("row", pieces)
+    pieces.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    pieces = docs.sparkSession.read.parquet(folder)
+    places = pack(pieces.select(row, "length")).drop("length")
+    # Places are small, so they are hashed and the ids need no sorting.
+    return pieces.join(places.hint("shuffle_hash"), row).drop(row)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document of the table, tokenized and packed into sequences of 2048 tokens."""
-    return pack_documents(read_documents(spark, tables_dir))
+    """Every document of the table, tokenized and packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    return pack_documents(read_documents(spark, tables_dir)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -61,7 +60,7 @@ def test_pieces_and_packing(spark):
         ids = tokenizer.encode(t or "", add_special_tokens=False).ids + [0]
         for n, at in enumerate(range(0, len(ids), capacity)):
             part = ids[at:at + capacity]
-            expected.append((i, n, at, len(part), zlib.crc32(np.array(part, "<u4").tobytes())))
+            expected.append((i, n, at, len(part), np.array(part, "<u4").tobytes()))
     pieces = packing.token_pieces(documents(spark, rows), path, capacity=capacity)
     packed = packing.pack(pieces, capacity=capacity).collect()
     assert sorted((tuple(r)[:5] for r in packed), key=str) == sorted(expected, key=str)
@@ -78,6 +77,22 @@ def test_pieces_and_packing(spark):
     assert packing.pack_documents(documents(spark, []), path).count() == 0
 
 
+def test_packed_documents_hold_their_tokens(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer, rows = Tokenizer.from_file(path), odd_texts()
+    packed = packing.pack_documents(documents(spark, rows), path).collect()
+    texts = defaultdict(list)
+    for r in packed:
+        assert len(r.ids) == 4 * r.length and r.offset + r.length <= packing.SEQUENCE_TOKENS
+        texts[r.doc_id].append((r.piece, np.frombuffer(r.ids, "<u4").tolist()))
+    expected = defaultdict(list)
+    for i, t in rows:
+        ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_ID]
+        expected[i] += [(n, ids[at:at + packing.SEQUENCE_TOKENS]) for n, at in enumerate(range(0, len(ids), packing.SEQUENCE_TOKENS))]
+    assert {i: sorted(found) for i, found in texts.items()} == {i: sorted(made) for i, made in expected.items()}
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
+
+
 def test_each_placement_has_the_least_sum_of_squares():
     rng = np.random.default_rng(2)
     lengths, capacity = rng.integers(1, 21, 200), 20
