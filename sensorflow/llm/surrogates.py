@@ -17,16 +17,26 @@ from sensorflow.llm.spans import let
 
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
-CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?!\w)"
+#: Cards are written unbroken or in the groups printed on them, so a number that follows stays apart.
+CARD = r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w|\.\d)"
+
+#: Digits after the country code, where a country has numbers of one length.
+NATIONAL_DIGITS = {"1": 10, "7": 10, "33": 9, "34": 9, "44": 10}
+#: What ends a number of unknown length: an address, a card or another phone number.
+_NEXT = IP + r"|" + CARD + r"(?![ -]\d{4}(?!\d))|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)"
+PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<![\w+])\+(?:"
+         + "|".join(rf"{code}(?:[ .-]?\d){{{n}}}" for code, n in NATIONAL_DIGITS.items())
+         + r"|\d{1,3}[ .-]\d{2,5}[ .-]\d{6,8}(?:-\d{1,4})?"
+         + r"|\d{1,3}(?:[ .-]?\d{2,4}){2}(?:[ .-]?(?!" + _NEXT + r")\d{2,4}){0,3})(?!\w)")
 
 #: Titles that announce a name, by gender.
 TITLES = {
     "m": ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Don", "господин"),
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita", "Doña", "госпожа"),
 }
-NAME = (r"(?<!\p{L})(?:" + "|".join(t for titles in TITLES.values() for t in titles)
-        + r")\.? \p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?(?: \p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?)?")
+_TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? "
+_WORD = r"(?![\w.+-]*@)\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?"
+NAME = rf"(?<!\p{{L}}){_TITLE}{_WORD}(?: (?!{_TITLE}\p{{Lu}}){_WORD})?"
 
 #: Names that surrogates are made of, by script and gender.
 GIVEN = {
