@@ -5,11 +5,18 @@ are found by pattern.  A secret key decides each surrogate, so the same entity
 gets the same one in every document and run.  Surrogates keep the format:
 separators, length, card check digit, script and gender of names.  Entities
 that would share a surrogate, or get another entity's real value, draw again.
-All steps use built-in functions.
+Given and family names draw apart, so "Mr John Smith" and a later "Mr Smith"
+keep one family name.  All steps use built-in functions.
+
+Not found are names without one of the listed titles, names in lower case or in
+initials, what follows the second word of a name, and given names that are
+mentioned alone; a single name after a title counts as a family name.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sensorflow.llm.documents import free_name, read_documents, row_key, with_text
@@ -66,16 +73,33 @@ def _digits(text: Column) -> Column:
 
 
 def kind_of(entity: Column) -> Column:
-    """Kind of a string that :data:`ANY` matched."""
-    return (F.when(entity.contains("@"), "email").when(entity.rlike(r"^\p{L}"), "name")
+    """Kind of a string that :data:`ANY` matched, or of a part of it from :func:`parts_of`."""
+    return (F.when(entity.contains("@"), "email").when(entity.rlike(r"^\p{L}.* $"), "given").when(entity.rlike(r"^\p{L}"), "name")
             .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
             .when(entity.rlike(r"^\d(\D?\d){12}"), "card").otherwise("phone"))
 
 
+def parts_of(entity: Column) -> Column:
+    """What draws a surrogate by itself: title and given name with a space after them, then title and family name; else the whole entity."""
+    title, given, family = (F.regexp_extract(entity, r"^(\S+ )(\S+ )(\S+)$", i) for i in (1, 2, 3))
+    return F.when((kind_of(entity) == "name") & (family != ""), F.array(F.concat(title, given), F.concat(title, family))).otherwise(F.array(entity))
+
+
+def _joined(parts: Column) -> Column:
+    """The entity that has these parts."""
+    return F.when(F.size(parts) == 2, F.concat(parts[0], F.regexp_replace(F.get(parts, F.lit(1)), r"^\S+ ", ""))).otherwise(parts[0])
+
+
+def _of_woman(entity: Column) -> Column:
+    return F.regexp_extract(entity, r"^([^\s.]+)", 1).isin(*TITLES["f"])
+
+
 def identity(entity: Column) -> Column:
-    """What makes two mentions the same entity: letter case, separators and titles don't matter."""
+    """What makes two mentions the same: letter case, separators and titles don't matter, but given names go by gender."""
     return let(kind_of(entity), lambda kind: F.concat_ws(":", kind, F.when(kind == "email", F.lower(entity))
                                                          .when(kind == "name", F.regexp_replace(entity, r"^\S+ ", ""))
+                                                         .when(kind == "given", F.concat(F.when(_of_woman(entity), "f").otherwise("m"),
+                                                                                         F.regexp_replace(entity, r"^\S+ ", ":")))
                                                          .when(kind == "ip", entity).otherwise(_digits(entity))))
 
 
@@ -132,23 +156,22 @@ def _ip(entity: Column, key: str, attempt: Column) -> Column:
         (F.conv(digest.substr(4 * i + 1, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4))))
 
 
-def _name(entity: Column, key: str, attempt: Column) -> Column:
-    """Keeps the title and the number of names; each further draw joins one more family name by a hyphen."""
-    title, names = F.regexp_extract(entity, r"^\S+ ", 0), F.regexp_replace(entity, r"^\S+ ", "")
-    woman = F.regexp_replace(title, r"\.? $", "").isin(*TITLES["f"])
-    seed = _digest(key, names, attempt)
+def _name(lists: dict, entity: Column, key: str, attempt: Column) -> Column:
+    """Keeps the title; each further draw joins one more name by a hyphen."""
+    title, name = F.regexp_extract(entity, r"^\S+ ", 0), F.regexp_replace(entity, r"^\S+ ", "")
+    seed = _digest(key, name, attempt)
 
-    def chosen(lists: dict, place: Column) -> Column:
-        of = lambda script: F.when(woman, _pick(lists[script, "f"], place)).otherwise(_pick(lists[script, "m"], place))
-        return F.when(names.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
+    def chosen(place: Column) -> Column:
+        of = lambda script: F.when(_of_woman(entity), _pick(lists[script, "f"], place)).otherwise(_pick(lists[script, "m"], place))
+        return F.when(name.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
-    family = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: chosen(FAMILY, F.concat_ws("|", seed, i))), "-")
-    return F.concat(title, F.when(names.contains(" "), F.concat(chosen(GIVEN, seed), F.lit(" "))).otherwise(""), family)
+    names = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: chosen(F.concat_ws("|", seed, i))), "-")
+    return F.concat(title, names, F.when(name.endswith(" "), " ").otherwise(""))
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The ``attempt``-th surrogate of an entity, from 0."""
-    makers = {"email": _email, "name": _name, "ip": _ip, "card": _card, "phone": _phone}
+    """The ``attempt``-th surrogate, from 0, of an entity's part."""
+    makers = {"email": _email, "name": partial(_name, FAMILY), "given": partial(_name, GIVEN), "ip": _ip, "card": _card, "phone": _phone}
     return let(F.struct(kind_of(entity).alias("kind"), attempt.alias("attempt")), lambda known: F.coalesce(*(
         F.when(known["kind"] == kind, make(entity, key, known["attempt"])) for kind, make in makers.items())))
 
@@ -158,7 +181,7 @@ def entities_in(text: Column) -> Column:
 
 
 def redrawn(mentions: DataFrame, key: str) -> DataFrame:
-    """``(identity, attempt)`` of the entities whose first surrogate was taken; ``mentions`` has a column ``entity``.
+    """``(identity, attempt)`` of those whose first surrogate was taken; ``mentions`` has their parts in a column ``entity``.
 
     A surrogate is taken if it is another entity's real value or if an entity
     that has drawn less often, or comes first by name, holds it too.
@@ -183,7 +206,8 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     With ``count_col``, the number of replacements is added under that name.
     """
     owner, attempts = free_name("owner", docs), free_name("attempts", docs)
-    mentions = docs.select(row_key(id_col, text_col).alias(owner), F.explode(entities_in(F.col(text_col))).alias("entity")).checkpoint()
+    mentions = docs.select(row_key(id_col, text_col).alias(owner), F.explode(
+        F.flatten(F.transform(entities_in(F.col(text_col)), parts_of))).alias("entity")).checkpoint()
     again = redrawn(mentions, key)
     again = (mentions.withColumn("identity", identity(F.col("entity"))).join(again, "identity")
              .groupBy(owner).agg(F.map_from_entries(F.collect_set(F.struct("identity", "attempt"))).alias(attempts)).checkpoint())
@@ -194,7 +218,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
 
     def rebuilt(entities: Column) -> Column:
         attempt = lambda e: F.coalesce(F.try_element_at(F.col(attempts), identity(e)), F.lit(0))
-        new = F.transform(entities, lambda e: surrogate(e, key, attempt(e)))
+        new = F.transform(entities, lambda e: let(F.transform(parts_of(e), lambda part: surrogate(part, key, attempt(part))), _joined))
         parts = F.zip_with(F.split(text, ANY, -1), new, lambda between, e: F.concat(between, F.coalesce(e, F.lit(""))))
         return F.when(F.size(entities) == 0, text).otherwise(F.array_join(parts, ""))
 
