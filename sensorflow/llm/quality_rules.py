@@ -25,6 +25,7 @@ STOP_WORDS = (
 THRESHOLDS: tuple[tuple[str, float | None, float | None], ...] = (
     ("words", 20, None),
     ("repeated_words_per_word", None, 0.3),
+    ("echoed_words_per_word", None, 0.2),
     ("chars_per_word", 2, 15),
     ("symbols_per_word", None, 0.1),
     ("stop_words_per_word", 0.05, None),
@@ -60,19 +61,21 @@ def _counts(text: Column) -> Column:
     words = F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, r"[\x20\x09-\x0D]+", -1))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     of_words = let(words, lambda w: F.struct(
-        F.size(w).alias("n"), _repeated_words(w).alias("repeated"), F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).alias("stop")))
+        F.size(w).alias("n"), _repeated_words(w).alias("repeated"), F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).alias("stop"),
+        F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).alias("echoed")))  # equal to the word before
     of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated")))
     return let(F.struct(of_words.alias("words"), of_lines.alias("lines")), lambda n: F.struct(*(count.cast("long").alias(name) for name, count in {
         "n_words": n["words"]["n"], "word_chars": F.char_length(F.translate(text, BLANKS, "")),
         "n_symbols": F.char_length(text) - F.char_length(F.translate(text, "#*$%&|<>", "")),
         "n_lines": n["lines"]["n"], "n_dup_lines": n["lines"]["repeated"], "n_repeat_words": n["words"]["repeated"],
-        "n_stop_words": n["words"]["stop"]}.items())))
+        "n_stop_words": n["words"]["stop"], "n_echoed_words": n["words"]["echoed"]}.items())))
 
 
 def _failed(counts: Column) -> Column:
     """Names of the rules that a text with these counts breaks."""
     per = lambda part, whole: F.when(counts[whole] > 0, counts[part] / counts[whole]).otherwise(0.0)
     values = {"words": counts["n_words"], "repeated_words_per_word": per("n_repeat_words", "n_words"),
+              "echoed_words_per_word": per("n_echoed_words", "n_words"),
               "chars_per_word": per("word_chars", "n_words"), "symbols_per_word": per("n_symbols", "n_words"),
               "stop_words_per_word": per("n_stop_words", "n_words"), "duplicate_lines_per_line": per("n_dup_lines", "n_lines")}
     broken = []
