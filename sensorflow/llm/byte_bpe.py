@@ -136,8 +136,9 @@ def decoded(ids: Column, ranks: str) -> Column:
 
 
 def round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids of every document and the bytes they decode to, as digests."""
+    """Ids of every document, the bytes they decode to and the tokens' character offsets, as digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return encode_documents(read_documents(spark, tables_dir), ranks).select(
+    return encode_documents(read_documents(spark, tables_dir), ranks, with_offsets=True).select(
         F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"), "n_split")
+        F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"), "n_split",
+        F.xxhash64("starts", "ends").alias("offsets_xxhash64"))

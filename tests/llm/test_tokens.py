@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from sensorflow.llm import byte_bpe, packing
@@ -51,6 +52,18 @@ def test_offsets_of_a_split_character():
     assert starts[0] == 0 and ends[-1] == 3 and set(starts[1:-1]) <= {1} and set(ends[1:-1]) <= {2}
 
 
+def test_round_trip_covers_the_offsets(spark, tmp_path):
+    documents(spark, [(1, "plain words"), (2, "naïve 漢字"), (3, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    bpe = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    made = []
+    for i, text in ((1, "plain words"), (2, "naïve 漢字"), (3, "")):
+        starts, ends = bpe.offsets(text.encode(), bpe.encode(text))
+        made.append((i, starts.tolist(), ends.tolist()))
+    expected = spark.createDataFrame(made, "i bigint, starts array<bigint>, ends array<bigint>").select("i", F.xxhash64("starts", "ends"))
+    found = byte_bpe.round_trip(spark, str(tmp_path)).select("doc_id", "offsets_xxhash64")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_pieces_and_packing(spark):
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer, capacity = Tokenizer.from_file(path), 64
