@@ -11,8 +11,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,10 @@ def read_ranks(path: str) -> list[bytes]:
     return tokens
 
 
+#: Size at which a batch of encoded texts leaves the Python worker.
+BATCH_BYTES = 4_000_000
+
+
 class ByteBpe:
     """Encoder and decoder for one file of ranks."""
 
@@ -60,6 +64,8 @@ class ByteBpe:
         self.tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(PATTERN), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.in_word = self.tokenizer.model.tokenize
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.tokens))]
         self.lengths = np.array([len(token) for token in self.tokens])
         # The pattern never matches across the end of a word, so a text can be encoded word by word.
         self.words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
@@ -70,10 +76,9 @@ class ByteBpe:
         if letters[-1:].isalpha() and len(letters) < len(word):
             return known[letters] + known[word[len(letters):]]
         if letters.removeprefix(" ").isalpha() and max(letters) < "\u0250":  # one match of the pattern
-            ids = [t.id for t in self.tokenizer.model.tokenize(_printable(letters.encode()))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+            name = letters.replace(" ", _printable(b" ")) if letters.isascii() else _printable(letters.encode())
+            return b"".join([self.packed[t.id] for t in self.in_word(name)])
+        return b"".join([self.packed[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
@@ -82,46 +87,60 @@ class ByteBpe:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def offsets(self, text: bytes, ids: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """First character of each token and the one after its last; a character split over tokens belongs to all of them."""
+    def offsets(self, text: bytes, ids: bytes) -> np.ndarray:
+        """Two columns: first character of each token and the one after its last.
+
+        A character split over tokens belongs to all of them.
+        """
+        if not ids:
+            return np.zeros((0, 2), "<u4")
         ends = np.cumsum(self.lengths[np.frombuffer(ids, "<u4")])
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80) - 1
-        return (character[starts], character[ends - 1] + 1) if len(ends) else (starts[:0], starts[:0])
+        starts = np.concatenate([[0], ends[:-1]])
+        if not text.isascii():
+            character = np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80) - 1
+            starts, ends = character[starts], character[ends - 1] + 1
+        return np.column_stack([starts, ends]).astype("<u4")
+
+
+@lru_cache(maxsize=1)
+def shared_bpe(path: str) -> ByteBpe:
+    """One encoder per Python worker, which keeps the words it knows for its next task."""
+    return ByteBpe(path)
 
 
 def encode_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
                      with_offsets: bool = False) -> DataFrame:
-    """``(id, n_tokens, n_split, ids)`` and, if asked, arrays ``starts`` and ``ends`` of character offsets.
+    """``(id, n_tokens, n_split, ids)`` and, if asked, ``offsets``.
 
     ``ids`` are little-endian 32-bit integers, ``n_split`` counts tokens that
-    begin inside a character.  A null text counts as empty and has no ids.
+    begin inside a character.  ``offsets`` holds two such integers for each
+    token: its first character and the one after its last.  A null text counts
+    as empty and has no ids.  Rows leave in batches of about ``BATCH_BYTES``,
+    so only a single very long text takes more memory.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks)
+        bpe = shared_bpe(ranks)
         for batch in batches:
-            ids, split, starts, ends = [], [], [], []
-            for text in batch.column(1).to_pylist():
-                text = text or b""
-                ids.append(bpe.encode(text.decode("utf-8", "replace")))
+            rows, size, first = [], 0, 0
+            for i, text in enumerate(batch.column(1)):
+                text = text.as_py() or b""
+                ids = bpe.encode(text.decode("utf-8", "replace"))
+                row = [len(ids) // 4, 0, ids]
                 if with_offsets or not text.isascii():
-                    start, end = bpe.offsets(text, ids[-1])
-                    split.append(int((start[1:] < end[:-1]).sum()))
-                else:
-                    split.append(0)
-                if with_offsets:
-                    starts.append(start)
-                    ends.append(end)
-            columns = {"id": batch.column(0), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
-                       "n_split": pa.array(split, pa.int64()), "ids": pa.array(ids, pa.binary())}
-            if with_offsets:
-                columns |= {"starts": pa.array(starts, pa.list_(pa.int64())), "ends": pa.array(ends, pa.list_(pa.int64()))}
-            yield pa.RecordBatch.from_pydict(columns)
+                    offsets = bpe.offsets(text, ids)
+                    row[1] = int((offsets[1:, 0] < offsets[:-1, 1]).sum())
+                    row += [offsets.tobytes()] * with_offsets
+                rows.append(row)
+                size += sum(map(len, row[2:]))
+                if size > BATCH_BYTES or i == len(batch) - 1:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), *columns],
+                                                     ["id", "n_tokens", "n_split", "ids", "offsets"][:1 + len(columns)])
+                    rows, size, first = [], 0, i + 1
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col), F.col(text_col).cast("binary"))
-            .mapInArrow(encode, f"id {kind}, n_tokens bigint, n_split bigint, ids binary"
-                        + ", starts array<bigint>, ends array<bigint>" * with_offsets))
+            .mapInArrow(encode, f"id {kind}, n_tokens bigint, n_split bigint, ids binary" + ", offsets binary" * with_offsets))
 
 
 def decoded(ids: Column, ranks: str) -> Column:
@@ -141,4 +160,4 @@ def round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_documents(read_documents(spark, tables_dir), ranks, with_offsets=True).select(
         F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"), "n_split",
-        F.xxhash64("starts", "ends").alias("offsets_xxhash64"))
+        F.xxhash64("offsets").alias("offsets_xxhash64"))

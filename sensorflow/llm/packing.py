@@ -9,9 +9,9 @@ That keeps free spaces of all sizes at hand, so later pieces find exact fits.
 from __future__ import annotations
 
 import os
-import struct
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
@@ -30,12 +30,14 @@ PIECES_PER_TASK = 40_000
 PIECES = "piece int, start bigint, length bigint, ids binary"
 
 
+@lru_cache(maxsize=1)
 def word_ids(path: str) -> Remembered:
     """Maps white-space-separated parts of a text to their ids as little-endian 32-bit bytes.
 
     For byte-level tokenizers that normalize to NFC and lower case, drop white
     space and never join letters with punctuation, so that the parts of a text
     can be encoded one by one and a word of letters is one input to the model.
+    A Python worker keeps what it knows for its next task.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -43,18 +45,20 @@ def word_ids(path: str) -> Remembered:
     # The byte-level alphabet moves bytes that are not printable in Latin-1 up to 256 and beyond.
     hidden = [*range(33), *range(127, 161), 173]
     alphabet = {byte: 256 + i for i, byte in enumerate(hidden)}
+    packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+    in_word = tokenizer.model.tokenize
 
     def encode(part: bytes, known: Remembered) -> bytes:
+        if part.isalpha():  # ASCII letters, which the alphabet leaves as they are
+            return b"".join([packed[t.id] for t in in_word(part.lower().decode())])
         word = part.rstrip(b".,;:!?*$%&#|")
         if len(word) < len(part) and word[-1:].isalnum():
             return known[word] + known[part[len(word):]]
         text = part.decode("utf-8", "replace")
         if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:  # Latin letters, each lowered by itself
             text = normalize("NFC", text).lower().encode().decode("latin-1").translate(alphabet)
-            ids = [t.id for t in tokenizer.model.tokenize(text)]
-        else:
-            ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+            return b"".join([packed[t.id] for t in in_word(text)])
+        return b"".join([packed[i] for i in tokenizer.encode(text, add_special_tokens=False).ids])
 
     return Remembered(encode)
 

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer, models
 
 from sensorflow.llm import byte_bpe, packing
 from sensorflow.llm.documents import tokenizer_file
+from sensorflow.llm.remembered import LONGEST_KEY, Remembered
 from sensorflow.llm.token_counts import PieceCounter, token_counts
 from tests.llm.rows import documents, odd_texts
 
@@ -41,25 +42,23 @@ def test_byte_bpe_equals_tiktoken(spark):
     out = out.withColumn("back", byte_bpe.decoded(out.ids, path).cast("string")).collect()
     assert sorted(r.back for r in out) == sorted(t or "" for _, t in rows)
     for r in out:
-        assert len(r.starts) == len(r.ends) == r.n_tokens
-        assert all(b >= a for a, b in zip(r.starts, r.ends)) and (not r.ends or r.ends[-1] == len(r.back))
+        offsets = np.frombuffer(r.offsets, "<u4").reshape(-1, 2)
+        assert len(offsets) == r.n_tokens == len(r.ids) // 4
+        assert (offsets[:, 1] > offsets[:, 0]).all() and (not r.n_tokens or offsets[-1, 1] == len(r.back))
 
 
 def test_offsets_of_a_split_character():
     bpe = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     text = "a\U0001f9ffb"
-    starts, ends = bpe.offsets(text.encode(), bpe.encode(text))
+    starts, ends = bpe.offsets(text.encode(), bpe.encode(text)).T.tolist()
     assert starts[0] == 0 and ends[-1] == 3 and set(starts[1:-1]) <= {1} and set(ends[1:-1]) <= {2}
 
 
 def test_round_trip_covers_the_offsets(spark, tmp_path):
     documents(spark, [(1, "plain words"), (2, "naïve 漢字"), (3, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     bpe = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    made = []
-    for i, text in ((1, "plain words"), (2, "naïve 漢字"), (3, "")):
-        starts, ends = bpe.offsets(text.encode(), bpe.encode(text))
-        made.append((i, starts.tolist(), ends.tolist()))
-    expected = spark.createDataFrame(made, "i bigint, starts array<bigint>, ends array<bigint>").select("i", F.xxhash64("starts", "ends"))
+    made = [(i, bytearray(bpe.offsets(text.encode(), bpe.encode(text)).tobytes())) for i, text in ((1, "plain words"), (2, "naïve 漢字"), (3, ""))]
+    expected = spark.createDataFrame(made, "i bigint, offsets binary").select("i", F.xxhash64("offsets"))
     found = byte_bpe.round_trip(spark, str(tmp_path)).select("doc_id", "offsets_xxhash64")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -133,3 +132,29 @@ def test_token_counts_equal_the_unigram_model(spark):
     rows = [(i, t) for i, t in odd_texts() if t is None or len(t) < 5000]
     found = sorted((tuple(r) for r in token_counts(documents(spark, rows), path).collect()), key=str)
     assert found == sorted(((i, expected(t or "")) for i, t in rows), key=str)
+
+
+def test_encoded_texts_leave_in_small_batches(spark, monkeypatch):
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    docs = documents(spark, [(i, "many words and more " * 50) for i in range(40)]).coalesce(1)
+    whole = byte_bpe.encode_documents(docs, path).collect()
+    monkeypatch.setattr(byte_bpe, "BATCH_BYTES", 1000)
+    small = byte_bpe.encode_documents(docs, path).collect()
+    assert sorted(small) == sorted(whole) and len(small) == 40
+
+
+def test_remembered_values_are_bounded_by_bytes():
+    store = Remembered(lambda key, known: key * 2, most_bytes=10_000)
+    assert all(store[f"{i}"] == f"{i}{i}" for i in range(1000)) and store.bytes <= 10_000 and 0 < len(store) < 1000
+    long = "x" * (LONGEST_KEY + 1)
+    assert store[long] == long * 2 and long not in store
+
+
+def test_tokens_of_empty_tables_and_long_texts(spark):
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    assert byte_bpe.encode_documents(documents(spark, []), path).count() == 0
+    assert token_counts(documents(spark, []), tokenizer_file("piece_bpe_32k.model")).count() == 0
+    long = documents(spark, [(1, "abcdefgh" * 125_000), (2, "a b " * 250_000)])
+    out = byte_bpe.encode_documents(long, path)
+    assert {r.id: len(r.back) for r in out.select("id", byte_bpe.decoded(out.ids, path).alias("back")).collect()} == {1: 10**6, 2: 10**6}
+    assert all(r.n_tokens > 0 for r in token_counts(long, tokenizer_file("piece_bpe_32k.model")).collect())
