@@ -9,6 +9,7 @@ change by one character in and one out at each step.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -40,33 +41,47 @@ CLASSES = (
     CharacterClass("entropy_base64", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{24,}", 24, 3.8),
 )
 
-#: Strings that look random and are not secret: numbers, UUIDs, dates and paths in words, alphabets, placeholders.
+#: Strings that look random and are not secret: numbers, UUIDs, alphabets, placeholders.
 ALLOWED = (r"^[0-9+/_=-]+$"
            r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|^([A-Za-z]*|[0-9]{1,8})([+/_=-]+([A-Za-z]*|[0-9]{1,8}))+$"
            r"|(?i:0123456789|abcdefghij|example|placeholder|xxxxxx)")
+#: Dates and paths in words have separators and lack this: letters next to digits, or over eight digits.
+MIXED = r"[A-Za-z][0-9]|[0-9][A-Za-z]|[0-9]{9}"
+SEPARATOR = r"[+/_=-]"
+
+
+def allowed(candidate: Column) -> Column:
+    return candidate.rlike(ALLOWED) | (candidate.rlike(SEPARATOR) & ~candidate.rlike(MIXED))
 
 
 def window_entropy(text: Column, window: int) -> Column:
-    """Greatest entropy, in bits per character, of any ``window`` neighbouring characters of an ASCII string."""
+    """Greatest entropy, in bits per character, of any ``window`` neighbouring characters of an ASCII string.
+
+    The counts of the current window are a string with one character per
+    ASCII code, which changes in two places at each step.  ``window`` is at most 126.
+    """
+    weight = lambda n: n * math.log2(n) if n else 0.0
+    # What one more character of a kind adds to the sum of n * log2(n), by how many there are.
+    gains = F.array(*(F.lit(weight(n + 1) - weight(n)) for n in range(window + 1)))
+
     def over(codes: Column) -> Column:
-        weight = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
-
-        def step(state: Column, i: Column) -> Column:
-            into, out = F.get(codes, i), F.get(codes, i - window)
-            counts = state["counts"]
-            into_n, out_n = F.get(counts, into), F.get(counts, out)
-            same = into == out
-            # A character that leaves as the same one enters changes nothing.
-            change = F.when(same, 0.0).otherwise(
-                weight(into_n + 1) - weight(into_n) + F.when(out.isNotNull(), weight(out_n - 1) - weight(out_n)).otherwise(0.0))
-            moved = F.transform(counts, lambda n, code: n + F.when(code == into, 1).otherwise(0) - F.when(code == out, 1).otherwise(0))
-            total = state["total"] + change
-            return F.struct(moved.alias("counts"), total.alias("total"),
-                            F.when(i >= window - 1, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-        start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-        least = F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step)["least"]
+        count_of = lambda counts, code: F.ascii(F.substr(counts, code + 1, F.lit(1))) - 1
+        changed = lambda counts, code, count: F.overlay(counts, F.char(count + 1), code + 1, F.lit(1))
+
+        def moved(state: Column, i: Column) -> Column:
+            entered = let(count_of(state["counts"], F.get(codes, i)), lambda n: F.struct(
+                changed(state["counts"], F.get(codes, i), n + 1).alias("counts"), (state["total"] + F.get(gains, n)).alias("total")))
+
+            def left(now: Column) -> Column:
+                return let(count_of(now["counts"], F.get(codes, i - window)), lambda n: F.struct(
+                    changed(now["counts"], F.get(codes, i - window), n - 1).alias("counts"), (now["total"] - F.get(gains, n - 1)).alias("total")))
+
+            return let(F.when(i < window, entered).otherwise(let(entered, left)), lambda now: F.struct(
+                now["counts"].alias("counts"), now["total"].alias("total"),
+                F.when(i >= window - 1, F.least(state["least"], now["total"])).otherwise(state["least"]).alias("least")))
+
+        start = F.struct(F.repeat(F.char(F.lit(1)), F.lit(128)).alias("counts"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+        least = F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, moved)["least"]
         return F.log2(F.lit(float(window))) - least / window
 
     return let(F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.ascii(c)), over)
@@ -90,7 +105,7 @@ def secret_spans(text: Column) -> Column:
         free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
 
         def random(of: CharacterClass) -> Column:
-            found = F.filter(match_spans(text, of.pattern), lambda s: free(s) & ~s["value"].rlike(ALLOWED))
+            found = F.filter(match_spans(text, of.pattern), lambda s: free(s) & ~allowed(s["value"]))
             return _of_kind(F.filter(found, lambda s: window_entropy(s["value"], of.window) >= of.least_entropy), of.kind)
 
         return F.array_sort(F.concat(base, *map(random, CLASSES)))

@@ -6,7 +6,12 @@ gets the same one in every document and run.  Surrogates keep the format:
 separators, length, card check digit, script and gender of names.  Entities
 that would share a surrogate, or get another entity's real value, draw again.
 Given and family names draw apart, so "Mr John Smith" and a later "Mr Smith"
-keep one family name.  All steps use built-in functions.
+keep one family name.  All steps use built-in functions.  Texts may be of any
+length: patterns and surrogates take time in proportion to it.
+
+Sixteen digits, or digits in the groups printed on cards, count as a card even
+if mistyped.  Other long numbers do only if their check digit is right, so times
+and order numbers stay.
 
 Not found are names without one of the listed titles, names in lower case or in
 initials, what follows the second word of a name, and given names that are
@@ -20,10 +25,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sensorflow.llm.documents import free_name, read_documents, row_key, with_text
-from sensorflow.llm.spans import let
+from sensorflow.llm.spans import let, running_sums
 
-EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
+EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+IP = r"(?<![\w.])(?<!(?i:version|release) )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 #: Cards are written unbroken or in the groups printed on them, so a number that follows stays apart.
 CARD = r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w|\.\d)"
 
@@ -45,20 +50,15 @@ _TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")
 _WORD = r"(?![\w.+-]*@)\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?"
 NAME = rf"(?<!\p{{L}}){_TITLE}{_WORD}(?: (?!{_TITLE}\p{{Lu}}){_WORD})?"
 
-#: Names that surrogates are made of, by script and gender.
-GIVEN = {
-    ("latin", "m"): ("Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Jonas", "Leon", "Martin", "Oscar", "Victor"),
-    ("latin", "f"): ("Alma", "Bella", "Clara", "Diana", "Emma", "Flora", "Hanna", "Julia", "Laura", "Maria", "Olivia", "Vera"),
-    ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Иван", "Лев", "Павел"),
-    ("cyrillic", "f"): ("Анна", "Вера", "Дарья", "Елена", "Инна", "Лидия", "Мария", "Ольга"),
-}
-FAMILY = {
-    ("latin", "m"): ("Adler", "Bennett", "Castell", "Dorn", "Ellis", "Ferrer", "Garnier", "Holm", "Iversen", "Keller", "Lorenz", "Morel",
-                     "Norris", "Olsen", "Perrin", "Quinn", "Romero", "Santer", "Tanner", "Urban", "Vidal", "Weller", "Yorke", "Zeller"),
-    ("cyrillic", "m"): ("Белов", "Громов", "Зимин", "Котов", "Лавров", "Орлов", "Седов", "Титов"),
-    ("cyrillic", "f"): ("Белова", "Громова", "Зимина", "Котова", "Лаврова", "Орлова", "Седова", "Титова"),
+#: Names are made of syllables, sixteen by script, and end by script and gender.
+SYLLABLES = {
+    "latin": ("ba", "de", "fi", "go", "ha", "je", "ka", "li", "mo", "ne", "pa", "ro", "sa", "ti", "ve", "wi"),
+    "cyrillic": ("ба", "ве", "ги", "до", "жа", "зе", "ка", "ли", "мо", "не", "па", "ро", "са", "ти", "фе", "ха"),
 }
-FAMILY["latin", "f"] = FAMILY["latin", "m"]
+GIVEN = {("latin", "m"): "n", ("latin", "f"): "na", ("cyrillic", "m"): "слав", ("cyrillic", "f"): "слава"}
+FAMILY = {("latin", "m"): "rt", ("latin", "f"): "rt", ("cyrillic", "m"): "нов", ("cyrillic", "f"): "нова"}
+#: Syllables of a first draw; each further draw takes one more, so there are names for any number of people.
+NAME_SYLLABLES = 3
 
 #: Replaced in this order: the first pattern that matches at a place decides the kind.
 PATTERNS = {"email": EMAIL, "name": NAME, "ip": IP, "card": CARD, "phone": PHONE}
@@ -103,26 +103,22 @@ def identity(entity: Column) -> Column:
                                                          .when(kind == "ip", entity).otherwise(_digits(entity))))
 
 
-def _pick(names: tuple[str, ...], seed: Column) -> Column:
-    return F.get(F.array(*map(F.lit, names)), F.pmod(F.xxhash64(seed), F.lit(len(names))).cast("int"))
-
-
 def _digest(key: str, what: Column, attempt: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), what, attempt), 256)
 
 
 def _reshaped(text: Column, digest: Column) -> Column:
     """``text`` with letters and digits replaced, each by its place among them, and all else kept."""
-    def fill(digest: Column) -> Column:
-        def step(done: Column, char: Column) -> Column:
-            drawn = digest.substr(F.pmod(done["n"], F.lit(64)) + 1, F.lit(1))
+    def fill(given: Column) -> Column:
+        def new(char: Column, place: Column) -> Column:
+            drawn = F.substr(given["digest"], F.pmod(place - 1, F.lit(64)) + 1, F.lit(1))
             letter = F.translate(drawn, "0123456789abcdef", "bcdfghjklmnprstv")
-            new = (F.when(char.rlike("[0-9]"), F.translate(drawn, "abcdef", "012345")).when(char.rlike("[a-z]"), letter)
-                   .when(char.rlike("[A-Z]"), F.upper(letter)).otherwise(char))
-            return F.struct((done["n"] + char.rlike("[0-9A-Za-z]").cast("int")).alias("n"), F.concat(done["text"], new).alias("text"))
-        return F.aggregate(F.split(text, ""), F.struct(F.lit(0).alias("n"), F.lit("").alias("text")), step)["text"]
+            return (F.when(char.rlike("[0-9]"), F.translate(drawn, "abcdef", "012345")).when(char.rlike("[a-z]"), letter)
+                    .when(char.rlike("[A-Z]"), F.upper(letter)).otherwise(char))
+        places = running_sums(F.transform(given["chars"], lambda c: c.rlike("[0-9A-Za-z]").cast("int")))
+        return F.array_join(F.zip_with(given["chars"], places, new), "")
 
-    return let(digest, fill)
+    return let(F.struct(F.split(text, "").alias("chars"), digest.alias("digest")), fill)
 
 
 def _email(entity: Column, key: str, attempt: Column) -> Column:
@@ -132,14 +128,21 @@ def _email(entity: Column, key: str, attempt: Column) -> Column:
     return F.concat(_reshaped(local, _digest(key, F.lower(entity), attempt)), F.lit("@"), host, F.lit(".example."), F.when(end == "", "com").otherwise(end))
 
 
+def _check_sum(number: Column, doubled: int) -> Column:
+    """Sum of a number's digits as card check digits count them; ``doubled`` is 0 if the last digit counts double, else 1."""
+    digits = F.transform(F.filter(F.split(F.reverse(number), ""), lambda c: c.rlike("[0-9]")), lambda c: c.cast("int"))
+    counted = F.transform(digits, lambda n, i: F.when(i % 2 != doubled, n).when(n > 4, 2 * n - 9).otherwise(2 * n))
+    return F.aggregate(counted, F.lit(0), lambda a, n: a + n)
+
+
+def is_personal(entity: Column) -> Column:
+    """False for long numbers that are no cards: neither written like one nor with a right check digit."""
+    return ~entity.rlike(r"^(\d{13,15}|\d{17,19})$") | (_check_sum(entity, 1) % 10 == 0)
+
+
 def _card(entity: Column, key: str, attempt: Column) -> Column:
     """Keeps the first digit, which names the card's network, and ends with a valid check digit."""
-    def checked(body: Column) -> Column:
-        numbers = F.transform(F.filter(F.split(F.reverse(body), ""), lambda c: c.rlike("[0-9]")), lambda c: c.cast("int"))
-        doubled = F.transform(numbers, lambda n, i: F.when(i % 2 == 1, n).when(n > 4, 2 * n - 9).otherwise(2 * n))
-        total = F.aggregate(doubled, F.lit(0), lambda a, n: a + n)
-        return F.concat(body, F.pmod(10 - total % 10, F.lit(10)).cast("string"))
-
+    checked = lambda body: F.concat(body, F.pmod(10 - _check_sum(body, 0) % 10, F.lit(10)).cast("string"))
     rest = entity.substr(F.lit(2), F.char_length(entity) - 2)
     return let(F.concat(entity.substr(1, 1), _reshaped(rest, _digest(key, _digits(entity), attempt))), checked)
 
@@ -156,17 +159,19 @@ def _ip(entity: Column, key: str, attempt: Column) -> Column:
         (F.conv(digest.substr(4 * i + 1, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4))))
 
 
-def _name(lists: dict, entity: Column, key: str, attempt: Column) -> Column:
-    """Keeps the title; each further draw joins one more name by a hyphen."""
+def _name(endings: dict, entity: Column, key: str, attempt: Column) -> Column:
+    """Keeps the title and makes a name of syllables, in the script and for the gender of the entity."""
     title, name = F.regexp_extract(entity, r"^\S+ ", 0), F.regexp_replace(entity, r"^\S+ ", "")
-    seed = _digest(key, name, attempt)
 
-    def chosen(place: Column) -> Column:
-        of = lambda script: F.when(_of_woman(entity), _pick(lists[script, "f"], place)).otherwise(_pick(lists[script, "m"], place))
+    def made(digest: Column) -> Column:
+        def of(script: str) -> Column:
+            syllables = F.array(*map(F.lit, SYLLABLES[script]))
+            chosen = F.transform(F.sequence(F.lit(1), attempt + NAME_SYLLABLES), lambda i: F.get(
+                syllables, F.conv(F.substr(digest, F.pmod(i, F.lit(64)) + 1, F.lit(1)), 16, 10).cast("int")))
+            return F.concat(F.initcap(F.array_join(chosen, "")), F.when(_of_woman(entity), endings[script, "f"]).otherwise(endings[script, "m"]))
         return F.when(name.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
-    names = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: chosen(F.concat_ws("|", seed, i))), "-")
-    return F.concat(title, names, F.when(name.endswith(" "), " ").otherwise(""))
+    return F.concat(title, let(_digest(key, name, attempt), made), F.when(name.endswith(" "), " ").otherwise(""))
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
@@ -207,7 +212,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     """
     owner, attempts = free_name("owner", docs), free_name("attempts", docs)
     mentions = docs.select(row_key(id_col, text_col).alias(owner), F.explode(
-        F.flatten(F.transform(entities_in(F.col(text_col)), parts_of))).alias("entity")).checkpoint()
+        F.flatten(F.transform(F.filter(entities_in(F.col(text_col)), is_personal), parts_of))).alias("entity")).checkpoint()
     again = redrawn(mentions, key)
     again = (mentions.withColumn("identity", identity(F.col("entity"))).join(again, "identity")
              .groupBy(owner).agg(F.map_from_entries(F.collect_set(F.struct("identity", "attempt"))).alias(attempts)).checkpoint())
@@ -218,13 +223,14 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
 
     def rebuilt(entities: Column) -> Column:
         attempt = lambda e: F.coalesce(F.try_element_at(F.col(attempts), identity(e)), F.lit(0))
-        new = F.transform(entities, lambda e: let(F.transform(parts_of(e), lambda part: surrogate(part, key, attempt(part))), _joined))
+        replaced = lambda e: let(F.transform(parts_of(e), lambda part: surrogate(part, key, attempt(part))), _joined)
+        new = F.transform(entities, lambda e: F.when(is_personal(e), replaced(e)).otherwise(e))
         parts = F.zip_with(F.split(text, ANY, -1), new, lambda between, e: F.concat(between, F.coalesce(e, F.lit(""))))
         return F.when(F.size(entities) == 0, text).otherwise(F.array_join(parts, ""))
 
     columns = list(docs.columns)
     if count_col:
-        found = found.withColumn(count_col, F.coalesce(F.size(entities_in(text)), F.lit(0)).cast("long"))
+        found = found.withColumn(count_col, F.coalesce(F.size(F.filter(entities_in(text), is_personal)), F.lit(0)).cast("long"))
         columns.append(count_col)
     return with_text(found, let(entities_in(text), rebuilt), text_col).select(*columns)
 
