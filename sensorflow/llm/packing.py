@@ -16,6 +16,7 @@ from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensorflow.llm.documents import free_name, read_documents, tokenizer_file
@@ -26,6 +27,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that one task packs; more pieces make more tasks.
 PIECES_PER_TASK = 40_000
+#: Text that is tokenized at once.
+BATCH_BYTES = 8_000_000
 
 PIECES = "piece int, start bigint, length bigint, ids binary"
 
@@ -63,9 +66,22 @@ def word_ids(path: str) -> Remembered:
     return Remembered(encode)
 
 
-def encode_text(text: bytes, ids: Remembered) -> bytes:
+def encode_texts(texts: pa.Array, ids: Remembered) -> pa.Array:
+    """Ids of each text; Arrow finds the distinct words, so each is looked up once."""
+    texts = pc.fill_null(texts, b"").view(pa.string())
     # Special tokens are written in lower case, so upper case must stay where one might be.
-    return b"".join(map(ids.__getitem__, (text if b"<|" in text else text.lower()).split()))
+    parts = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+    words = parts.values.dictionary_encode()
+    found = pa.array([ids[word] for word in words.dictionary.view(pa.binary()).to_pylist()], pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, found.take(words.indices)), b"")
+
+
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``most_bytes`` in one of its binary columns, or a single row with more."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most_bytes)) + 1
+    for start, end in zip([0, *edges], [*edges, len(batch)]):
+        yield batch.slice(start, end - start)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -73,15 +89,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """One row per piece: id, ``piece`` number, ``start`` in the document, ``length`` and ``ids``.
 
     A null text counts as empty, which gives one piece that holds the
-    separator alone.  ``ids`` are little-endian 32-bit integers.
+    separator alone.  ``ids`` are little-endian 32-bit integers.  Very long texts
+    are encoded whole.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = word_ids(tokenizer)
         end, width = np.array([END_ID], "<u4").tobytes(), capacity * 4
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, 1, BATCH_BYTES)):
             rows, columns = [], ([], [], [], [])
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                data = encode_text(text or b"", ids) + end
+            for i, data in enumerate(encode_texts(batch.column(1), ids).to_pylist()):
+                data += end
                 for piece, at in enumerate(range(0, len(data), width)):
                     part = data[at:at + width]
                     rows.append(i)
