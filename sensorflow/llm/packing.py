@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sensorflow.llm.batches import slices
 from sensorflow.llm.documents import free_name, read_documents, tokenizer_file
 from sensorflow.llm.remembered import Remembered
 from sensorflow.session import work_path
@@ -76,14 +77,6 @@ def encode_texts(texts: pa.Array, ids: Remembered) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, found.take(words.indices)), b"")
 
 
-def slices(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``most_bytes`` in one of its binary columns, or a single row with more."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most_bytes)) + 1
-    for start, end in zip([0, *edges], [*edges, len(batch)]):
-        yield batch.slice(start, end - start)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece: id, ``piece`` number, ``start`` in the document, ``length`` and ``ids``.
