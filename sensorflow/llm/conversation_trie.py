@@ -33,10 +33,11 @@ PARENT = [f"parent_{c}" for c in SUMS]
 
 
 def _power(base: int, exponent: Column) -> Column:
-    """``base ** exponent`` modulo the prime, for exponents below 2 ** 31."""
+    """``base ** exponent`` modulo the prime, for exponents below 2 ** 30: one table for each six bits of them."""
     result = F.lit(1).cast("long")
-    for bit in range(31):
-        result = result * F.when(exponent.bitwiseAND(F.lit(1 << bit)) != 0, pow(base, 1 << bit, PRIME)).otherwise(1) % PRIME
+    for bit in range(0, 30, 6):
+        table = F.expr("array(" + ", ".join(f"{pow(base, digit << bit, PRIME)}L" for digit in range(64)) + ")")
+        result = result * F.get(table, F.shiftright(exponent, bit).bitwiseAND(F.lit(63))) % PRIME
     return result
 
 
