@@ -10,6 +10,7 @@ and run with a processing-time trigger.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from sensorflow.plans.notifications import _ENTITIES, _NUM, _PARSED, _STR, SESSI
 from sensorflow.session import work_path
 from sensorflow.sources.notifications import parsed_notifications, read_notifications
 from sensorflow.sources.readings import non_blank_key, read_readings
+from sensorflow.sources.tables import read_table
 from sensorflow.streaming import ingest, state
+from sensorflow.streaming.corrections import parts_schema, session_parts, session_results
 from sensorflow.streaming.replay import END_MARKER_KEY, arrival_days, replay_stream, stage_table
 from sensorflow.streaming.sessions import arrival_sliding_means
 from sensorflow.streaming.sinks import await_backlog, latest_per_key, read_log, run_append, run_update_log, use_rocksdb
@@ -190,57 +193,62 @@ def _timed_stream(stream: DataFrame) -> DataFrame:
     return stream.withColumn("event_time", event_time("timestamp"))
 
 
-def late_corrected_session_means(spark: SparkSession, tables_dir: str,
-                                 lateness_s: float = 86_400, run_dir: str | None = None) -> DataFrame:
-    """Per-device 600 s session means over rows that arrived within the allowed lateness.
+def _session_results(readings: DataFrame, value: str, lateness_s: float, name: str, run_dir: str | None) -> DataFrame:
+    """All results over time of the 600 s sessions of a stream of readings, per device."""
+    log, ckpt = work_path(readings.sparkSession, name, run_dir), work_path(readings.sparkSession, f"{name}-ckpt", run_dir)
+    run_update_log(_timed_stream(readings), log, ckpt,
+                   of_batch=lambda batch, _: session_parts(batch, "device_id", value, SESSION_GAP_S, lateness_s))
+    parts = read_log(readings.sparkSession, log, parts_schema(readings.schema["device_id"]))
+    return session_results(parts, "device_id", SESSION_GAP_S)
+
 
-    The stream emits each session when it closes and a new revision, naming
-    the sessions it replaces, whenever late rows change it; the job returns
-    each session's final revision.
+def late_session_corrections(spark: SparkSession, tables_dir: str, lateness_s: float = 86_400, run_dir: str | None = None) -> DataFrame:
+    """Every result of the per-device sessions over time, from direct and gateway readings together.
+
+    A session gives its first result when it ends and a corrected one at each
+    instant at which late readings reach it, naming the results it replaces.
     """
-    stream = _timed_stream(_replayed_readings(spark, tables_dir, end_marker=True, run_dir=run_dir))
-    revisions = state.corrected_sessions(stream, 600, lateness_s, "temperature")
-    sink, ckpt = work_path(spark, "late-sessions", run_dir), work_path(spark, "late-sessions-ckpt", run_dir)
-    run_append(revisions, sink, ckpt)
-    final = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(sink))
-    return _not_marker(final.withColumnRenamed("mean", "mean_temperature"))
+    use_rocksdb(spark)
+    both = read_readings(spark, tables_dir).unionByName(read_table(spark, tables_dir, "gateway_readings"))
+    landed = stage_table(spark, both, "readings", run_dir=run_dir)
+    results = _session_results(replay_stream(spark, landed, "readings"), "temperature", lateness_s, "session-corrections", run_dir)
+    return results.select("device_id", "emitted_at", "session_start", "session_end", "n", F.col("mean").alias("mean_temperature"), "replaces")
+
+
+def late_corrected_session_means(spark: SparkSession, tables_dir: str,
+                                 lateness_s: float = 86_400, run_dir: str | None = None) -> DataFrame:
+    """Per-device 600 s session means over rows that arrived within the allowed lateness: the results that nothing replaces."""
+    results = _session_results(_replayed_readings(spark, tables_dir, run_dir=run_dir), "temperature", lateness_s, "late-sessions", run_dir)
+    return results.where(F.col("replaced_at").isNull()).select(
+        "device_id", "session_start", "session_end", "n", F.col("mean").alias("mean_temperature"))
 
 
-REPORT = T.StructType([
-    T.StructField("metric", T.StringType()), T.StructField("device_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType())])
+REPORT_PARTS = T.StructType([
+    T.StructField("device_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()), T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType()),
+    T.StructField("clock_start", T.TimestampType())])
 
 
 def node_report_stream(spark: SparkSession, tables_dir: str, lateness_s: float = 86_400, run_dir: str | None = None) -> DataFrame:
     """Streaming node report: final sliding temperature means and session pressure means.
 
     One streaming query per metric, both over the same landing folder, each
-    with its own checkpoint; the results are read back and tagged by metric.
-    Pressure sessions are emitted when they close and revised (naming the
-    sessions they replace) when late rows change them; the final revisions are returned.
+    with its own checkpoint.  Both emit corrected results while late rows
+    arrive; the job returns the last ones, tagged by metric.
     """
     use_rocksdb(spark)
-    landed = stage_table(spark, read_readings(spark, tables_dir), "readings", end_marker=True, run_dir=run_dir)
-
-    def keyed():
-        s = _timed_stream(replay_stream(spark, landed, "readings"))
-        marker = F.col("device_id") == F.lit(END_MARKER_KEY)
-        return s.where(non_blank_key("device_id") & (F.col("seq").isNotNull() | marker))
-
-    temp = arrival_sliding_means(keyed(), "device_id", "temperature", 20, 5, lateness_s)
-    press = state.corrected_sessions(keyed(), 600, lateness_s, "pressure")
-    t_sink, t_ckpt = work_path(spark, "report-temperature", run_dir), work_path(spark, "report-temperature-ckpt", run_dir)
-    p_sink, p_ckpt = work_path(spark, "report-pressure", run_dir), work_path(spark, "report-pressure-ckpt", run_dir)
-    run_append(temp, t_sink, t_ckpt)
-    run_append(press, p_sink, p_ckpt)
-    fields = REPORT.fields[1:]
-    parts = spark.read.schema(T.StructType([*fields, T.StructField("clock_start", T.TimestampType())])).parquet(t_sink)
-    t = merge_parts(parts, mean="mean").select(F.lit("temperature").alias("metric"), "*")
-    p = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(p_sink))
-    p = p.select(F.lit("pressure").alias("metric"), "device_id", F.col("session_start").alias("window_start"),
-                 F.col("session_end").alias("window_end"), "n", "mean")
-    return _not_marker(t.unionByName(p))
+    landed = stage_table(spark, read_readings(spark, tables_dir), "readings", run_dir=run_dir)
+    keyed = lambda: replay_stream(spark, landed, "readings").where(non_blank_key("device_id"))
+
+    log, ckpt = work_path(spark, "report-temperature", run_dir), work_path(spark, "report-temperature-ckpt", run_dir)
+    run_update_log(arrival_sliding_means(_timed_stream(keyed()), "device_id", "temperature", 20, 5, lateness_s), log, ckpt)
+    parts = latest_per_key(read_log(spark, log, REPORT_PARTS), ["device_id", "window_start", "clock_start"])
+    temperature = merge_parts(parts, mean="mean").select(F.lit("temperature").alias("metric"), "*")
+
+    pressure = _session_results(keyed(), "pressure", lateness_s, "report-pressure", run_dir).where(F.col("replaced_at").isNull())
+    return temperature.unionByName(pressure.select(
+        F.lit("pressure").alias("metric"), "device_id", F.col("session_start").alias("window_start"),
+        F.col("session_end").alias("window_end"), "n", "mean"))
 
 
 LATEST_STATE = T.StructType([
@@ -277,18 +285,24 @@ def merged_states(states: DataFrame) -> DataFrame:
 DAILY_STATE = T.StructType([T.StructField("batch_day", T.DateType()), *LATEST_STATE.fields])
 
 
-def keep_device_state(readings: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def keep_device_state(readings: DataFrame, table: str, checkpoint: str, daily: bool = False) -> DataFrame:
     """Upsert a stream of readings into a table of one row per device; returns all its versions.
 
     Each micro-batch writes the next version under its batch id, from the
     version before and its own readings, so a batch that runs again counts
-    once.  ``batch_day`` is the last UTC day on which a reading of the batch arrived.
+    once.  ``batch_day`` is the last UTC day on which a reading in it arrived.
+    With ``daily``, a micro-batch writes a version for each day that it reaches.
     """
     def upsert(batch: DataFrame, batch_id: int) -> DataFrame:
         before = read_log(batch.sparkSession, table, DAILY_STATE).where(F.col("batch_id") == batch_id - 1)
-        day = batch.agg(F.max(utc_day("received_at"))).first()[0]
-        states = merged_states(before.select(*LATEST_STATE.fieldNames()).unionByName(latest_state(batch)))
-        return states.select(F.lit(day).cast("date").alias("batch_day"), "*")
+        latest = before.agg(F.max("batch_day")).first()[0]
+        states = before.where(F.col("batch_day") == F.lit(latest)).select(*LATEST_STATE.fieldNames())
+        arrived = batch.withColumn("_day", utc_day("received_at"))
+        # Readings from before the latest version's day enter the table of that day.
+        days = sorted({max(day, latest or day) for (day,) in arrived.select("_day").distinct().collect() if day}) or [latest]
+        versions = [merged_states(states.unionByName(latest_state(arrived.where(F.coalesce(F.col("_day") <= F.lit(day), F.lit(True))))))
+                    .select(F.lit(day).cast("date").alias("batch_day"), "*") for day in (days if daily else days[-1:])]
+        return reduce(DataFrame.unionByName, versions)
 
     run_update_log(readings, table, checkpoint, of_batch=upsert)
     return read_log(readings.sparkSession, table, DAILY_STATE)
@@ -298,17 +312,22 @@ def device_latest_state(spark: SparkSession, tables_dir: str, run_dir: str | Non
     """One current-state row per device, upserted as readings arrive."""
     versions = keep_device_state(_replayed_readings(spark, tables_dir, run_dir=run_dir),
                                  work_path(spark, "device-state", run_dir), work_path(spark, "device-state-ckpt", run_dir))
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == F.lit(last)).select(*LATEST_STATE.fieldNames())
+    last = versions.agg(F.max(F.struct("batch_id", "batch_day"))).first()[0]
+    if last is None:
+        return versions.select(*LATEST_STATE.fieldNames())
+    return versions.where((F.col("batch_id") == last.batch_id) & (F.col("batch_day") == last.batch_day)).select(*LATEST_STATE.fieldNames())
 
 
 def device_state_history(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The device state table as it stood after each UTC day of arrivals, one micro-batch per day."""
+    """The device state table as it stood after each UTC day of arrivals, about one micro-batch per day."""
     use_rocksdb(spark)
     readings = read_readings(spark, tables_dir)
     landed = stage_table(spark, readings, "readings", run_dir=run_dir, cuts=arrival_days(readings))
-    return keep_device_state(replay_stream(spark, landed, "readings"), work_path(spark, "device-state", run_dir),
-                             work_path(spark, "device-state-ckpt", run_dir)).drop("batch_id")
+    versions = keep_device_state(replay_stream(spark, landed, "readings"), work_path(spark, "device-state", run_dir),
+                                 work_path(spark, "device-state-ckpt", run_dir), daily=True)
+    # Where a day's readings came in two micro-batches, the second one has them all.
+    last = versions.groupBy("batch_day").agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(F.broadcast(last), ["batch_day", "batch_id"]).drop("batch_id")
 
 
 def dedupe_readings_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -85,6 +85,7 @@ RECIPE = T.StructType([
 
 TABLES = {
     "readings": READINGS,
+    "gateway_readings": READINGS,
     "notifications": NOTIFICATIONS,
     "devices": DEVICES,
     "sites": SITES,

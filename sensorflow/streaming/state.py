@@ -63,7 +63,7 @@ class FirstDeliveryWithin(StatefulProcessor):
             self.kept.clear()
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
         seen = self._load()
         keep = []
         for reading, arrived in zip(_reading_keys(batch), _ms(batch["received_at"])):
@@ -218,154 +218,6 @@ def expire_on_silence(readings: DataFrame, silence_s: float = 30) -> DataFrame:
         outputMode="Append", timeMode="ProcessingTime")
 
 
-SESSION_REVISIONS = T.StructType([
-    T.StructField("device_id", T.StringType()), T.StructField("session_start", T.TimestampType()),
-    T.StructField("session_end", T.TimestampType()), T.StructField("n", T.LongType()),
-    T.StructField("mean", T.DoubleType()), T.StructField("revision", T.LongType()),
-    T.StructField("replaces", T.ArrayType(T.TimestampType()))])
-
-_SESSION_STATE = ("start long, last long, n long, total double, emitted boolean, revision long, "
-                  "dirty boolean")
-
-
-def _ts(us: int) -> pd.Timestamp:
-    return pd.Timestamp(int(us) * 1000, tz="UTC")
-
-
-class SessionsWithCorrections(StatefulProcessor):
-    """Per-key gap sessions that emit a result when they close and a correction when late rows change them.
-
-    State per key is the list of sessions still open to late rows:
-    (start, last event, count, sum, emitted, revision, changed-since-emitted).
-    New rows are merged into it -- a late row may bridge two sessions into
-    one.  An event-time timer at a session's end emits it once the watermark
-    passes; a change to an emitted session is emitted at once as a new
-    revision whose ``replaces`` names the sessions (by start) it supersedes.
-    Sessions are dropped from state once no counted row can reach them.
-    """
-
-    def __init__(self, gap_us: int, keep_us: int, value: str):
-        self.gap_us, self.keep_us, self.value = gap_us, keep_us, value
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.sessions = handle.getListState("sessions", _SESSION_STATE)
-
-    def _load(self) -> list[list]:
-        return [list(s) for s in self.sessions.get()]
-
-    def _save(self, sessions: list[list]) -> None:
-        self.sessions.clear()
-        if sessions:
-            self.sessions.put([tuple(s) for s in sessions])
-
-    def _row(self, key, s, replaces) -> dict:
-        start, last, n, total, _, revision, _ = s
-        return {"device_id": key[0], "session_start": _ts(start), "session_end": _ts(last + self.gap_us),
-                "n": int(n), "mean": (total / n) if n else float("nan"), "revision": int(revision),
-                "replaces": [_ts(r) for r in replaces]}
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        t, v = batch["event_us"], batch[self.value]
-        items = [[int(s[0]), int(s[1]), int(s[2]), float(s[3]), bool(s[4]), int(s[5]), bool(s[6]), [s]]
-                 for s in self._load()]
-        for us, val in zip(t, v):
-            has = val is not None and not pd.isna(val)
-            items.append([int(us), int(us), 1 if has else 0, float(val) if has else 0.0,
-                          False, 0, True, []])
-        items.sort(key=lambda x: x[0])
-        merged, out = [], []
-        for it in items:
-            if merged and it[0] - merged[-1][1] < self.gap_us:
-                m = merged[-1]
-                m[1] = max(m[1], it[1])
-                m[2] += it[2]
-                m[3] += it[3]
-                m[4] = m[4] or it[4]
-                m[5] = max(m[5], it[5])
-                m[6] = True if (it[6] or (it[7] and m[7])) else m[6]
-                m[7] = m[7] + it[7]
-            else:
-                merged.append(list(it))
-        sessions = []
-        for m in merged:
-            old = m[7]
-            changed = m[6] or len(old) != 1
-            s = [m[0], m[1], m[2], m[3], m[4], m[5], changed]
-            if s[4] and changed:
-                s[5] += 1
-                replaces = [o[0] for o in old if o[4] and o[0] != s[0]]
-                out.append(self._row(key, s, replaces))
-                s[6] = False
-            if changed:
-                self.handle.registerTimer((s[1] + self.gap_us) // 1000 + 1)
-            sessions.append(s)
-        self._save(sessions)
-        if out:
-            yield pd.DataFrame(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        keep, out = [], []
-        for s in self._load():
-            end = s[1] + self.gap_us
-            if end <= watermark_us and (not s[4] or s[6]):
-                s[4], s[6] = True, False
-                out.append(self._row(key, s, []))
-            if end + self.keep_us > watermark_us:
-                keep.append(s)
-            elif not s[4]:
-                out.append(self._row(key, s, []))
-        if keep:
-            self.handle.registerTimer((min(s[1] for s in keep) + self.gap_us + self.keep_us) // 1000 + 1)
-        self._save(keep)
-        if out:
-            yield pd.DataFrame(out)
-
-    def close(self) -> None:
-        pass
-
-
-def corrected_sessions(readings: DataFrame, gap_s: float, lateness_s: float, value: str,
-                       key: str = "device_id", close_delay_s: float = 3600) -> DataFrame:
-    """Stream of session revisions per key over rows that arrived within the lateness rule.
-
-    ``readings`` needs ``event_time``, ``received_at``, ``key`` and ``value``.
-    The watermark trails the newest event by ``close_delay_s`` (clock skew)
-    and decides when a session *closes* and is first emitted.  Rows the
-    arrival rule still counts after that are not dropped as late: the
-    processor receives the event time as a number, free of watermark and time zone,
-    and keeps each session for ``gap + lateness`` past its end to revise it.
-    The final state of each session is its last revision not replaced by a
-    later one (see :func:`final_sessions`).
-    """
-    gap_us, late_us = int(gap_s * 1e6), int(lateness_s * 1e6)
-    close_us = int(close_delay_s * 1e6)
-    deadline = F.timestamp_micros(F.unix_micros("event_time") + F.lit(gap_us + late_us))
-    r = readings.where(F.col("event_time").isNotNull() & (F.col("received_at") <= deadline))
-    r = r.withWatermark("received_at", f"{close_us} microseconds")
-    r = r.select(key, F.unix_micros("event_time").alias("event_us"), value)
-    out = SESSION_REVISIONS if key == "device_id" else T.StructType(
-        [T.StructField(key, T.StringType())] + SESSION_REVISIONS.fields[1:])
-    return r.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=SessionsWithCorrections(gap_us, gap_us + late_us + close_us, value),
-        outputStructType=out, outputMode="Append", timeMode="EventTime")
-
-
-def final_sessions(revisions: DataFrame, key: str = "device_id") -> DataFrame:
-    """The last revision of every session that no later revision replaces."""
-    from pyspark.sql import Window
-    replaced = revisions.select(key, F.explode("replaces").alias("session_start")).distinct()
-    w = Window.partitionBy(key, "session_start").orderBy(F.desc("revision"))
-    last = revisions.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-    kept = last.join(replaced, [last[key].eqNullSafe(replaced[key]),
-                                last["session_start"] == replaced["session_start"]], "left_anti")
-    # Arrow carries a pandas NaN as null; a session without values has mean NaN.
-    mean = F.when(F.col("n") == 0, F.lit(float("nan"))).otherwise(F.col("mean"))
-    return kept.select(key, "session_start", "session_end", "n", mean.alias("mean"))
-
-
 RUNNING_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("device_id", T.StringType()),
                             T.StructField("running_count", T.LongType()),
                             T.StructField("max_time_seen", T.TimestampType())])

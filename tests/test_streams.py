@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorflow import schemas
 from sensorflow.session import work_path
-from sensorflow.streaming import state
+from sensorflow.streaming import replay, state
 from sensorflow.streaming.replay import replay_stream
 from sensorflow.streaming.sinks import latest_per_key, read_log, run_append, run_update_log, use_rocksdb
 from sensorflow.streaming.windows import arrival_window_means, merge_parts
@@ -126,7 +126,7 @@ def test_bag_per_device_keeps_arrival_order(spark):
 
 def brute_force_dedupe(rows, window_s=86_400):
     kept, last = [], {}
-    for r in sorted(rows, key=lambda r: r["seq"]):
+    for r in sorted(rows, key=lambda r: (r["received_at"], r["seq"])):
         key = tuple(r[c] for c in state.READING_KEY)
         t = r["received_at"].timestamp()
         if key not in last or t - last[key] > window_s:
@@ -140,38 +140,13 @@ def test_dedupe_stream_matches_brute_force(spark):
     rows = [reading(1, "a", 10, 1.0, 10), reading(1, "a", 10, 1.0, 10), reading(2, "a", 10, 1.0, 500),
             reading(3, "a", 10, 1.0, 90_000), reading(4, None, 10, None, 90_001),
             reading(5, None, 10, None, 90_002), reading(6, "a", 11, 1.0, 90_003),
-            reading(7, "a", 10, 1.0, 100_000)]
+            reading(7, "a", 10, 1.0, 100_000), reading(9, "b", 5, 2.0, 100_001), reading(8, "b", 5, 2.0, 103_500)]
     landing = work_path(spark, "t-dedupe")
     land(spark, landing, [rows[:3], rows[3:6], rows[6:]])
     sink, ckpt = work_path(spark, "t-dedupe-sink"), work_path(spark, "t-dedupe-ckpt")
     run_append(state.dedupe_within(replay_stream(spark, landing, "readings")), sink, ckpt)
     got = sorted(r["seq"] for r in spark.read.schema(schemas.READINGS).parquet(sink).collect())
-    assert got == brute_force_dedupe(rows) == [1, 3, 4, 6]
-
-
-def test_sessions_close_then_late_row_revises_and_names_replaced(spark):
-    use_rocksdb(spark)
-    landing = work_path(spark, "t-rev")
-    batches = [[reading(1, "d", 0, 1.0, 0), reading(2, "d", 1000, 3.0, 1000)],
-               [reading(3, "d", 10_000, 5.0, 10_000)],
-               [reading(4, "d", 10_100, 5.0, 10_100)],
-               [reading(5, "d", 500, 2.0, 10_200)],
-               [reading(6, "\u0000end-of-replay", 10**8, None, 10**8)]]
-    land(spark, landing, batches)
-    stream = replay_stream(spark, landing, "readings").withColumn(
-        "event_time", F.timestamp_micros((F.col("timestamp") * 1_000_000).cast("long")))
-    revisions = state.corrected_sessions(stream, 600, 86_400, "temperature", close_delay_s=3600)
-    sink, ckpt = work_path(spark, "t-rev-sink"), work_path(spark, "t-rev-ckpt")
-    run_append(revisions, sink, ckpt)
-    rows = spark.read.schema(state.SESSION_REVISIONS).parquet(sink).where(F.col("device_id") == "d").collect()
-    got = sorted((r["session_start"].timestamp() - BASE, r["revision"], r["n"], r["mean"],
-                  [x.timestamp() - BASE for x in r["replaces"]]) for r in rows)
-    # Both sessions are emitted when they close; the late row bridges them into one revision.
-    assert (0, 0, 1, 1.0, []) in got and (1000, 0, 1, 3.0, []) in got
-    assert (0, 1, 3, 2.0, [1000]) in got
-    final = state.final_sessions(spark.read.schema(state.SESSION_REVISIONS).parquet(sink)).where(
-        F.col("device_id") == "d").collect()
-    assert sorted((r["session_start"].timestamp() - BASE, r["n"]) for r in final) == [(0, 3), (10_000, 2)]
+    assert got == brute_force_dedupe(rows) == [1, 3, 4, 6, 9]
 
 
 def test_dedupe_stream_job_matches_brute_force_on_odd_tables(spark):
@@ -223,3 +198,16 @@ def test_landing_resumes_without_loss_or_repeats(spark):
     out = spark.read.schema(schemas.NOTIFICATIONS).parquet(sink).collect()
     assert sorted(r["note_id"] for r in out) == list(range(9))
     assert {r["body"] for r in out} == {r["body"] for r in rows}
+
+
+def test_daily_states_do_not_depend_on_the_size_of_days(spark, tmp_path, monkeypatch):
+    """Days of 1, 1, 100 and 1 readings, in files of at most ten."""
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 10)
+    day = 86_400
+    rows = [reading(1, "a", 0, 1.0, 1), reading(2, "b", day, 2.0, day), reading(200, "a", 3 * day, 9.0, 3 * day)]
+    rows += [reading(10 + i, "c" if i % 2 else "a", 2 * day + i, 1.0 * i, 2 * day + i) for i in range(100)]
+    spark.createDataFrame(rows, schemas.READINGS).write.parquet(str(tmp_path / "readings.parquet"))
+    found = streams.device_state_history(spark, str(tmp_path)).orderBy("batch_day", "device_id").collect()
+    first = found[0].batch_day
+    assert [((r.batch_day - first).days, r.device_id, r.readings_seen) for r in found] == [
+        (0, "a", 1), (1, "a", 1), (1, "b", 1), (2, "a", 51), (2, "b", 1), (2, "c", 50), (3, "a", 52), (3, "b", 1), (3, "c", 50)]
