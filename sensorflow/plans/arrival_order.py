@@ -1,8 +1,8 @@
 """Jobs over a device's readings in arrival (``seq``) order.
 
 These are the batch forms of the per-device state the live job keeps: a
-running count, the latest event time seen, a bag of values, chunked
-flushes, count-triggered panes and silence timers.  Prefix scans go
+running count, the latest event time seen, count-triggered panes and
+silence timers.  Prefix scans go
 through :mod:`sensorflow.operators.ordered`, which splits each device's
 rows into ``seq`` blocks so a hot device is never scanned by one task.
 Rows with equal ``seq`` are copies of one delivery; they count one by one.
@@ -21,7 +21,6 @@ from sensorflow.sources.readings import read_readings, timed_readings
 
 SESSION_GAP_S = 600
 SILENCE_S = 30
-CHUNK = 10
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -58,19 +57,6 @@ def _buffered(spark, tables_dir, *extra) -> DataFrame:
     return r.where(F.col("temperature").isNotNull())
 
 
-def buffer_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each device's bag of temperatures in arrival order.
-
-    ``collect_list`` is built partially per input partition and merged after
-    the shuffle; the output row of a device necessarily holds its whole bag.
-    """
-    b = _buffered(spark, tables_dir)
-    bag = b.groupBy("device_id").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "temperature"))).alias("_bag"))
-    values = F.transform("_bag", lambda x: x["temperature"])
-    return bag.select("device_id", values.alias("values"), F.size("_bag").cast("bigint").alias("n"))
-
-
 def explode_buffer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per buffered value: position in the device's bag and the bag's time."""
     r = _keyed(read_readings(spark, tables_dir).select("seq", "device_id", "temperature", "received_at"))
@@ -81,16 +67,6 @@ def explode_buffer(spark: SparkSession, tables_dir: str) -> DataFrame:
         "device_id", (F.col("_p") - 1).alias("pos"), F.col("temperature").alias("value"), "buffer_time")
 
 
-def flush_chunks_of_ten(spark: SparkSession, tables_dir: str, size: int = CHUNK) -> DataFrame:
-    """Each device's temperatures in consecutive chunks of exactly ``size``; the remainder is held."""
-    pos = running_position(_buffered(spark, tables_dir), ["device_id"], "seq", "_p")
-    chunks = pos.groupBy("device_id", F.floor((F.col("_p") - 1) / F.lit(size)).alias("chunk_index")).agg(
-        F.sort_array(F.collect_list(F.struct("_p", "temperature"))).alias("_c"))
-    return chunks.where(F.size("_c") == size).select(
-        "device_id", F.col("chunk_index").cast("bigint"),
-        F.transform("_c", lambda x: x["temperature"]).alias("values"))
-
-
 def _panes(spark, tables_dir) -> DataFrame:
     r = timed_readings(spark, tables_dir, timed_only=True).select("seq", "device_id", "event_time", "temperature")
     s = assign_sessions(r, ["device_id"], "event_time", SESSION_GAP_S)
@@ -144,10 +120,6 @@ SELECT seq, device_id, event_time, max_before,
        (epoch_us(max_before) - epoch_us(event_time)) / 1e6 AS behind_s
 FROM r WHERE event_time < max_before"""
 
-BUFFER_PER_DEVICE_SQL = """
-SELECT device_id, list(temperature ORDER BY seq) AS values, count(*) AS n
-FROM readings WHERE device_id IS NOT NULL AND temperature IS NOT NULL GROUP BY 1"""
-
 EXPLODE_BUFFER_SQL = """
 WITH b AS (SELECT device_id, max(received_at) AS buffer_time FROM readings
            WHERE device_id IS NOT NULL GROUP BY 1)
@@ -155,13 +127,6 @@ SELECT r.device_id, row_number() OVER (PARTITION BY r.device_id ORDER BY seq) -
        temperature AS value, buffer_time
 FROM readings r JOIN b USING (device_id) WHERE temperature IS NOT NULL"""
 
-FLUSH_CHUNKS_OF_TEN_SQL = """
-WITH p AS (SELECT device_id, seq, temperature,
-                  row_number() OVER (PARTITION BY device_id ORDER BY seq) - 1 AS i
-           FROM readings WHERE device_id IS NOT NULL AND temperature IS NOT NULL)
-SELECT device_id, i // 10 AS chunk_index, list(temperature ORDER BY i) AS values
-FROM p GROUP BY 1, 2 HAVING count(*) = 10"""
-
 _PANES = f"""
 WITH r AS (SELECT device_id, seq, {_US} AS us, temperature AS v FROM readings WHERE "timestamp" IS NOT NULL),
 f AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY device_id ORDER BY us) < 600000000

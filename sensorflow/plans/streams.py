@@ -21,11 +21,15 @@ from sensorflow.functions.time import event_time, plus_seconds, utc_day
 from sensorflow.operators.aggregates import cap_mean, ratio_or_nan
 from sensorflow.operators.sessions import count_of, rekey_buckets, sessions_from_buckets, sum_of, time_buckets
 from sensorflow.plans.notifications import _ENTITIES, _NUM, _PARSED, _STR, SESSION_GAP_S, notification_readings
+from sensorflow.operators.udf import Combiner
+from sensorflow.plans.udfs import MeanCombiner
 from sensorflow.session import work_path
 from sensorflow.sources.notifications import parsed_notifications, read_notifications
 from sensorflow.sources.readings import non_blank_key, read_readings
 from sensorflow.sources.tables import read_table
 from sensorflow.streaming import ingest, state
+from sensorflow.streaming.buffers import flush_chunks, keep_bags
+from sensorflow.streaming.combiners import combine_stream
 from sensorflow.streaming.corrections import parts_schema, session_parts, session_results
 from sensorflow.streaming.replay import END_MARKER_KEY, arrival_days, replay_stream, stage_table
 from sensorflow.streaming.sessions import arrival_sliding_means
@@ -338,7 +342,48 @@ def dedupe_readings_stream(spark: SparkSession, tables_dir: str, run_dir: str |
     return spark.read.schema(schemas.READINGS).parquet(sink)
 
 
+def _temperatures_in_order(spark: SparkSession, tables_dir: str, run_dir: str | None) -> DataFrame:
+    """Stream of non-null temperatures of readings with a device id, landed in ``seq`` order."""
+    use_rocksdb(spark)
+    readings = read_readings(spark, tables_dir).where(F.col("device_id").isNotNull() & F.col("temperature").isNotNull())
+    return replay_stream(spark, stage_table(spark, readings, "readings", run_dir=run_dir, order_col="seq"), "readings")
+
+
+def buffer_per_device(spark: SparkSession, tables_dir: str, ttl_s: float | None = None, run_dir: str | None = None) -> DataFrame:
+    """Each device's bag of temperatures in arrival order, kept while the stream runs."""
+    return keep_bags(_temperatures_in_order(spark, tables_dir, run_dir), "device_id", "temperature",
+                     work_path(spark, "bags", run_dir), work_path(spark, "bags-ckpt", run_dir), ttl_s)
+
+
+def flush_chunks_of_ten(spark: SparkSession, tables_dir: str, size: int = 10, run_dir: str | None = None) -> DataFrame:
+    """Each device's temperatures in consecutive chunks of exactly ``size``; the remainder is held."""
+    return flush_chunks(_temperatures_in_order(spark, tables_dir, run_dir), "device_id", "temperature", size,
+                        work_path(spark, "chunks", run_dir), work_path(spark, "chunks-ckpt", run_dir))
+
+
+def combine_udf_stream(spark: SparkSession, tables_dir: str, combiner: Combiner | None = None, run_dir: str | None = None) -> DataFrame:
+    """Running result of a user combiner over each device's temperatures, by default their mean."""
+    log, ckpt = work_path(spark, "combined", run_dir), work_path(spark, "combined-ckpt", run_dir)
+    return combine_stream(_replayed_readings(spark, tables_dir, run_dir=run_dir), ["device_id"], "temperature", combiner or MeanCombiner(),
+                          [T.StructField("n", T.LongType()), T.StructField("mean_temperature", T.DoubleType())], log, ckpt)
+
+
 # ---------------------------------------------------------------- oracle SQL
+BUFFER_PER_DEVICE_SQL = """
+SELECT device_id, list(temperature ORDER BY seq) AS values, count(*) AS n
+FROM readings WHERE device_id IS NOT NULL AND temperature IS NOT NULL GROUP BY 1"""
+
+FLUSH_CHUNKS_OF_TEN_SQL = """
+WITH p AS (SELECT device_id, seq, temperature,
+                  row_number() OVER (PARTITION BY device_id ORDER BY seq) - 1 AS i
+           FROM readings WHERE device_id IS NOT NULL AND temperature IS NOT NULL)
+SELECT device_id, i // 10 AS chunk_index, list(temperature ORDER BY i) AS values
+FROM p GROUP BY 1, 2 HAVING count(*) = 10"""
+
+COMBINE_UDF_STREAM_SQL = """
+SELECT device_id, count(temperature) AS n, coalesce(avg(temperature), 'NaN'::DOUBLE) AS mean_temperature
+FROM readings GROUP BY device_id"""
+
 def _arrival_sql(size_s: int, lateness_s: int) -> str:
     size = size_s * 1_000_000
     late = lateness_s * 1_000_000

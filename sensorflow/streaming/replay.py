@@ -57,19 +57,24 @@ def arrival_days(df: DataFrame, arrival_col: str = "received_at") -> list[int]:
 
 def land_in_arrival_order(df: DataFrame, arrival_col: str, path: str, chunks: int = 4,
                           cuts: list[int] | None = None) -> Landing:
-    """Append ``df`` to ``path`` by arrival range, earliest first: ``chunks`` like ranges, or those between ``cuts``."""
+    """Append ``df`` to ``path`` by arrival range, earliest first: ``chunks`` like ranges, or those between ``cuts``.
+
+    ``arrival_col`` is a time or an arrival offset.
+    """
+    timed = isinstance(df.schema[arrival_col].dataType, T.TimestampType)
+    number, edge = (micros, F.timestamp_micros) if timed else (F.col, lambda offset: offset)
     if cuts is None:
         probs = [i / chunks for i in range(1, chunks)]
-        cuts = df.select(micros(arrival_col).alias("_a")).approxQuantile("_a", probs, BOUNDARY_ERROR) if probs else []
+        cuts = df.select(number(arrival_col).alias("_a")).approxQuantile("_a", probs, BOUNDARY_ERROR) if probs else []
     edges = [None] + sorted(set(cuts)) + [None]
     files = max(1, round(df.count() / (len(edges) - 1) / ROWS_PER_FILE))
     for lo, hi in zip(edges[:-1], edges[1:]):
         # Compared with a constant, the arrival time is filtered by the scan.
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col(arrival_col) > F.timestamp_micros(F.lit(int(lo))))
+            cond = cond & (F.col(arrival_col) > edge(F.lit(int(lo))))
         if hi is not None:
-            cond = cond & (F.col(arrival_col) <= F.timestamp_micros(F.lit(int(hi))))
+            cond = cond & (F.col(arrival_col) <= edge(F.lit(int(hi))))
         part = df.where(cond if lo is not None else (cond | F.col(arrival_col).isNull()))
         part.repartition(files).write.mode("append").parquet(path)
     return Landing(path, files)
@@ -84,7 +89,8 @@ def readings_end_marker(spark: SparkSession) -> DataFrame:
 
 
 def stage_table(spark: SparkSession, df: DataFrame, name: str, chunks: int = 3,
-                end_marker: bool = False, run_dir: str | None = None, cuts: list[int] | None = None) -> Landing:
+                end_marker: bool = False, run_dir: str | None = None, cuts: list[int] | None = None,
+                order_col: str = "received_at") -> Landing:
     """Land a table (``readings`` or ``notifications``) for replay; only readings have an end marker.
 
     ``run_dir`` keeps a record of what has been landed whole, and a later call returns that.
@@ -93,7 +99,7 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str, chunks: int = 3,
     if run_dir and (done := read_if_written(spark, record, LANDED).take(1)):
         return Landing(*done[0])
     path = work_path(spark, f"landing-{name}-{uuid.uuid4().hex[:12]}", run_dir)
-    landing = land_in_arrival_order(df, "received_at", path, chunks, cuts)
+    landing = land_in_arrival_order(df, order_col, path, chunks, cuts)
     if end_marker:
         readings_end_marker(spark).coalesce(1).write.mode("append").parquet(path)
     if run_dir:

@@ -100,80 +100,6 @@ def dedupe_within(readings: DataFrame, window_ms: int = DAY_MS, watermark: str =
         outputMode="Append", timeMode="EventTime")
 
 
-BAG_OUT = T.StructType([T.StructField("device_id", T.StringType()),
-                        T.StructField("values", T.ArrayType(T.DoubleType())),
-                        T.StructField("n", T.LongType())])
-
-
-class BagPerKey(StatefulProcessor):
-    """Appends each key's non-null values to a list state (in ``seq`` order) and reads the bag back."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.bag = handle.getListState("bag", "seq long, value double")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch[batch["temperature"].notna()].sort_values("seq", kind="stable")
-        if len(batch):
-            self.bag.appendList([(int(s), float(v)) for s, v in zip(batch["seq"], batch["temperature"])])
-        values = [v for _, v in self.bag.get()]
-        if values:
-            yield pd.DataFrame({"device_id": [key[0]], "values": [values], "n": [len(values)]})
-
-    def close(self) -> None:
-        pass
-
-
-def bag_per_device(readings: DataFrame) -> DataFrame:
-    """Per device, the bag of temperatures so far (update output: the latest bag per device)."""
-    r = readings.where(F.col("device_id").isNotNull()).select("device_id", "seq", "temperature")
-    return r.groupBy("device_id").transformWithStateInPandas(
-        statefulProcessor=BagPerKey(), outputStructType=BAG_OUT, outputMode="Update", timeMode="None")
-
-
-CHUNK_OUT = T.StructType([T.StructField("device_id", T.StringType()),
-                          T.StructField("chunk_index", T.LongType()),
-                          T.StructField("values", T.ArrayType(T.DoubleType()))])
-
-
-class FlushBySize(StatefulProcessor):
-    """Buffers values per key and emits them in chunks of exactly ``size``, keeping the remainder."""
-
-    def __init__(self, size: int = 10):
-        self.size = size
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.held = handle.getListState("held", "seq long, value double")
-        self.emitted = handle.getValueState("chunks", "chunks long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch[batch["temperature"].notna()].sort_values("seq", kind="stable")
-        held = [v for _, v in self.held.get()] + [float(v) for v in batch["temperature"]]
-        held_seq = [s for s, _ in self.held.get()] + [int(s) for s in batch["seq"]]
-        done = self.emitted.get()[0] if self.emitted.exists() else 0
-        full = len(held) // self.size
-        out = [{"device_id": key[0], "chunk_index": done + i,
-                "values": held[i * self.size:(i + 1) * self.size]} for i in range(full)]
-        rest = list(zip(held_seq[full * self.size:], held[full * self.size:]))
-        self.held.clear()
-        if rest:
-            self.held.put(rest)
-        self.emitted.update((done + full,))
-        if out:
-            yield pd.DataFrame(out)
-
-    def close(self) -> None:
-        pass
-
-
-def flush_by_size(readings: DataFrame, size: int = 10) -> DataFrame:
-    r = readings.where(F.col("device_id").isNotNull()).select("device_id", "seq", "temperature")
-    return r.groupBy("device_id").transformWithStateInPandas(
-        statefulProcessor=FlushBySize(size), outputStructType=CHUNK_OUT, outputMode="Append",
-        timeMode="None")
-
-
 FIRED_OUT = T.StructType([T.StructField("device_id", T.StringType()),
                           T.StructField("fired_at", T.TimestampType()),
                           T.StructField("status", T.StringType()),

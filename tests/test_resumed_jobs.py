@@ -15,7 +15,8 @@ from sensorflow.streaming import sinks
 from tests.conftest import data_root
 from tests.oracle import assert_matches, duck
 
-JOBS = ["live_session_monitor", "notification_session_means_stream", "device_state_history", "device_latest_state"]
+JOBS = ["live_session_monitor", "notification_session_means_stream", "device_state_history", "device_latest_state",
+        "buffer_per_device", "flush_chunks_of_ten", "combine_udf_stream", "late_corrected_session_means", "node_report_stream"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -32,7 +33,8 @@ def stop_after_a_batch(query, timeout_s=None):
 
 
 @pytest.mark.parametrize("name", ["device_latest_state", "live_session_monitor", "land_notifications", "reading_history",
-                                  "late_corrected_window_means"])
+                                  "late_corrected_window_means", "late_corrected_session_means", "buffer_per_device",
+                                  "flush_chunks_of_ten", "combine_udf_stream"])
 def test_a_stopped_job_goes_on_in_its_folder(spark, sf0001, tmp_path, monkeypatch, name):
     job, folder = getattr(streams, name), str(tmp_path / "run")
     with monkeypatch.context() as stopping:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorflow import schemas
 from sensorflow.session import work_path
 from sensorflow.streaming import replay, state
+from sensorflow.streaming.buffers import flush_chunks, keep_bags
 from sensorflow.streaming.replay import replay_stream
 from sensorflow.streaming.sinks import latest_per_key, read_log, run_append, run_update_log, use_rocksdb
 from sensorflow.streaming.windows import arrival_window_means, merge_parts
@@ -99,29 +100,28 @@ def test_restart_resumes_with_state(spark):
         (0, 2, 20.0), (3600, 1, 1.0), (200000, 2, 3.0)]
 
 
-def test_flush_by_size_holds_remainder_across_restart(spark):
-    use_rocksdb(spark)
-    landing = work_path(spark, "t-flush")
-    sink, ckpt = work_path(spark, "t-flush-sink"), work_path(spark, "t-flush-ckpt")
-    first = [reading(i, "d", i, float(i), i) for i in range(15)]
-    land(spark, landing, [first])
-    run_append(state.flush_by_size(replay_stream(spark, landing, "readings")), sink, ckpt)
-    land(spark, landing, [[reading(i, "d", i, float(i), i) for i in range(15, 25)]])
-    run_append(state.flush_by_size(replay_stream(spark, landing, "readings")), sink, ckpt)
-    chunks = sorted((r["chunk_index"], list(r["values"])) for r in
-                    spark.read.schema(state.CHUNK_OUT).parquet(sink).collect())
-    assert chunks == [(0, [float(i) for i in range(10)]), (1, [float(i) for i in range(10, 20)])]
-
-
-def test_bag_per_device_keeps_arrival_order(spark):
-    use_rocksdb(spark)
-    landing = work_path(spark, "t-bag")
-    land(spark, landing, [[reading(2, "d", 0, 2.0, 0), reading(1, "d", 0, 1.0, 0), reading(3, "d", 0, None, 0)],
-                          [reading(4, "d", 0, 4.0, 1)]])
-    log, ckpt = work_path(spark, "t-bag-log"), work_path(spark, "t-bag-ckpt")
-    run_update_log(state.bag_per_device(replay_stream(spark, landing, "readings")), log, ckpt)
-    last = latest_per_key(read_log(spark, log, state.BAG_OUT), ["device_id"]).collect()
-    assert [(list(r["values"]), r["n"]) for r in last] == [([1.0, 2.0, 4.0], 3)]
+def test_flushed_chunks_and_their_rest_survive_a_restart(spark):
+    landing, log, ckpt = (work_path(spark, name) for name in ("t-flush", "t-flush-log", "t-flush-ckpt"))
+    # Device e has no rest after the first part, f nothing in the second.
+    parts = [[reading(i, d, i, float(i), i) for i in range(15) for d in ("d", "e", "f") if d != "e" or i < 10],
+             [reading(i, d, i, float(i), i) for i in range(15, 25) for d in ("d", "g")], [reading(i, d, i, float(i), i) for i in range(25, 50) for d in "def"]]
+    for part in parts:
+        land(spark, landing, [part])
+        chunks = flush_chunks(replay_stream(spark, landing, "readings"), "device_id", "temperature", 10, log, ckpt).collect()
+    sent = {d: [r["temperature"] for part in parts for r in part if r["device_id"] == d] for d in "defg"}
+    assert sorted((r.device_id, r.chunk_index, list(r["values"])) for r in chunks) == [
+        (d, i, values[10 * i:10 * i + 10]) for d, values in sent.items() for i in range(len(values) // 10)]
+
+
+def test_bags_keep_arrival_order_and_let_old_values_go(spark):
+    landing, log, ckpt = (work_path(spark, name) for name in ("t-bag", "t-bag-log", "t-bag-ckpt"))
+    stream = lambda: replay_stream(spark, landing, "readings").where("temperature IS NOT NULL")
+    found = lambda bags: sorted((r.device_id, list(r["values"]), r.n) for r in bags.collect())
+    land(spark, landing, [[reading(2, "d", 0, 2.0, 0), reading(1, "d", 0, 1.0, 0), reading(3, "d", 0, None, 0), reading(5, "e", 0, 5.0, 10)]])
+    assert found(keep_bags(stream(), "device_id", "temperature", log, ckpt)) == [("d", [1.0, 2.0], 2), ("e", [5.0], 1)]
+    land(spark, landing, [[reading(4, "d", 0, 4.0, 100)]])
+    assert found(keep_bags(stream(), "device_id", "temperature", log, ckpt)) == [("d", [1.0, 2.0, 4.0], 3), ("e", [5.0], 1)]
+    assert found(keep_bags(stream(), "device_id", "temperature", log, ckpt, ttl_s=90)) == [("d", [4.0], 1), ("e", [5.0], 1)]
 
 
 def brute_force_dedupe(rows, window_s=86_400):
