@@ -13,7 +13,9 @@ from sensorflow.llm.spans import let
 
 WINDOW_WORDS = 8
 
-#: Frequent function words of English, German, French and Spanish.
+#: Languages whose function words are listed; texts in others are not judged by them.
+LANGUAGES = ("en", "de", "fr", "es")
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "was", "with", "be", "as", "by", "are", "this", "from", "a", "on", "at",
     "der", "die", "das", "und", "den", "dem", "von", "zu", "mit", "sich", "auf", "nicht", "ein", "eine", "als", "ist", "im", "des",
@@ -71,13 +73,13 @@ def _counts(text: Column) -> Column:
         "n_stop_words": n["words"]["stop"], "n_echoed_words": n["words"]["echoed"]}.items())))
 
 
-def _failed(counts: Column) -> Column:
-    """Names of the rules that a text with these counts breaks."""
+def _failed(counts: Column, listed: Column) -> Column:
+    """Names of the rules that a text with these counts breaks; ``listed`` says if its language has stop words here."""
     per = lambda part, whole: F.when(counts[whole] > 0, counts[part] / counts[whole]).otherwise(0.0)
     values = {"words": counts["n_words"], "repeated_words_per_word": per("n_repeat_words", "n_words"),
               "echoed_words_per_word": per("n_echoed_words", "n_words"),
               "chars_per_word": per("word_chars", "n_words"), "symbols_per_word": per("n_symbols", "n_words"),
-              "stop_words_per_word": per("n_stop_words", "n_words"), "duplicate_lines_per_line": per("n_dup_lines", "n_lines")}
+              "stop_words_per_word": F.when(listed, per("n_stop_words", "n_words")), "duplicate_lines_per_line": per("n_dup_lines", "n_lines")}
     broken = []
     for name, least, most in THRESHOLDS:
         if least is not None:
@@ -87,14 +89,17 @@ def _failed(counts: Column) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def measured(docs: DataFrame, text_col: str = "text", into: str = "measured") -> DataFrame:
+def measured(docs: DataFrame, text_col: str = "text", into: str = "measured", lang_col: str = "lang") -> DataFrame:
     """``docs`` with a struct ``into`` of ``counts`` and of ``failed``, the names of the rules that the text breaks.
 
-    A null text counts as empty.  The struct is one expression, so a filter on
+    A null text counts as empty; texts of any length are measured whole.  Stop
+    words count only for :data:`LANGUAGES` in ``lang_col``, or for every text if
+    there is no such column.  The struct is one expression, so a filter on
     it that moves towards the scan still counts each text once.
     """
     counts = let(F.coalesce(text_col, F.lit("")), _counts)
-    return docs.withColumn(into, let(counts, lambda n: F.struct(n.alias("counts"), _failed(n).alias("failed"))))
+    listed = F.coalesce(F.col(lang_col).isin(*LANGUAGES), F.lit(False)) if lang_col in docs.columns else F.lit(True)
+    return docs.withColumn(into, let(counts, lambda n: F.struct(n.alias("counts"), _failed(n, listed).alias("failed"))))
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -107,7 +112,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document; ``base_failed`` marks those too short or too repetitive to judge further."""
     m = lambda name: F.col(f"measured.counts.{name}")
     base = (m("n_words") < 20) | (100 * m("n_repeat_words") > 30 * m("n_words"))
-    return measured(read_documents(spark, tables_dir).select("doc_id", "text")).select(
+    return measured(read_documents(spark, tables_dir).select("doc_id", "text", "lang")).select(
         "doc_id", *(m(c).alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         base.alias("base_failed"), (~base & (F.size("measured.failed") == 0)).alias("kept"),
         m("n_stop_words").alias("n_stop_words"), m("n_lines").alias("n_lines"), F.col("measured.failed").alias("failed"))
