@@ -96,11 +96,15 @@ def _of_woman(entity: Column) -> Column:
 
 def identity(entity: Column) -> Column:
     """What makes two mentions the same: letter case, separators and titles don't matter, but given names go by gender."""
-    return let(kind_of(entity), lambda kind: F.concat_ws(":", kind, F.when(kind == "email", F.lower(entity))
-                                                         .when(kind == "name", F.regexp_replace(entity, r"^\S+ ", ""))
-                                                         .when(kind == "given", F.concat(F.when(_of_woman(entity), "f").otherwise("m"),
-                                                                                         F.regexp_replace(entity, r"^\S+ ", ":")))
-                                                         .when(kind == "ip", entity).otherwise(_digits(entity))))
+    def by_kind(entity: Column) -> Column:
+        name = F.regexp_replace(entity, r"^\S+ ", "")
+        return let(kind_of(entity), lambda kind: F.concat_ws(
+            ":", kind, F.when(kind == "email", F.lower(entity)).when(kind == "name", name)
+            .when(kind == "given", F.concat(F.when(_of_woman(entity), "f").otherwise("m"), F.lit(":"), name))
+            .when(kind == "ip", entity).otherwise(_digits(entity))))
+
+    # The entity may itself be a long expression, which should not be repeated.
+    return let(entity, by_kind)
 
 
 def _digest(key: str, what: Column, attempt: Column) -> Column:
