@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from sensorflow.llm import quality_classifier as qc
 from tests.llm.rows import documents, odd_texts
