@@ -84,7 +84,7 @@ def late_corrected_window_means(spark: SparkSession, tables_dir: str, run_dir: s
 
 
 def emit_on_interval(spark: SparkSession, tables_dir: str, refresh_s: float = 60,
-                     max_wait_s: float = 600) -> DataFrame:
+                     max_wait_s: float | None = None) -> DataFrame:
     """11 s tumbling means per device with 1 s lateness, refreshed every ``refresh_s`` of processing time.
 
     The query runs on a processing-time trigger.  Over stored data the whole
@@ -505,7 +505,7 @@ FIRED = T.StructType([T.StructField("device_id", T.StringType()), T.StructField(
 
 
 def expire_by_timer(spark: SparkSession, tables_dir: str, silence_s: float = 30,
-                    trigger_s: float = 2, max_wait_s: float = 600) -> DataFrame:
+                    trigger_s: float = 2, max_wait_s: float | None = None) -> DataFrame:
     """Clear each device's bag after ``silence_s`` of wall-clock silence, emitting a 'fired' marker.
 
     Processing-time timers fire only while the query runs, so over stored

@@ -88,16 +88,16 @@ def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFr
     return log.join(F.broadcast(last), ["batch_id", "attempt"]).select(*schema.fieldNames(), "batch_id")
 
 
-def await_backlog(query, rows: int, poll_s: float, most_s: float, idle: bool = False) -> None:
+def await_backlog(query, rows: int, poll_s: float, most_s: float | None, idle: bool = False) -> None:
     """Wait until a running query has taken in ``rows`` rows (and, with ``idle``, ended its batch).
 
-    Raises if that takes more than ``most_s``, so no partial result is taken for a whole one.
+    With ``most_s``, raises if that takes longer, so no partial result is taken for a whole one.
     """
-    deadline = time.monotonic() + most_s
+    deadline = None if most_s is None else time.monotonic() + most_s
     while query.exception() is None:
         if sum(p["numInputRows"] for p in query.recentProgress) >= rows and not (idle and query.status["isTriggerActive"]):
             return
-        if time.monotonic() > deadline:
+        if deadline is not None and time.monotonic() > deadline:
             raise TimeoutError(f"the stream did not take in {rows} rows within {most_s} s")
         time.sleep(poll_s)
     raise query.exception()
