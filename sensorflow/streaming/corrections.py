@@ -22,6 +22,9 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +33,9 @@ from pyspark.sql import types as T
 
 from sensorflow.functions.time import MICROS, micros
 
+#: Results that go back to Spark at once.
+RESULTS_PER_BATCH = 10_000
+
 _LONGS = ("bucket", "arrival", "first", "last", "n")
 
 
@@ -137,12 +143,19 @@ def session_results(parts: DataFrame, key: str, gap_s: float) -> DataFrame:
     fields = ("emitted_at", "session_start", "session_end", "n", "total", "replaces", "replaced_at")
     kinds = [pa.int64()] * 4 + [pa.float64(), pa.list_(pa.int64()), pa.int64()]
 
-    def results(stretch: pa.Table) -> pa.Table:
-        rows = replay(list(zip(*(stretch.column(c).to_pylist() for c in ("arrival", "first", "last", "n", "total")))), 2 * half)
-        owner = pa.chunked_array([pa.array([stretch.column(key)[0].as_py()] * len(rows), stretch.schema.field(key).type)])
-        return pa.table([owner, *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))], [key, *fields])
-
-    out = _merged(parts, key, half).groupBy(key, "stretch").applyInArrow(results, (
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most stretches have a few parts only, so many of them share a batch.
+        if (first := next(batches, None)) is None:
+            return
+        kind, batches = first.schema.field(0).type, chain([first], batches)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        emitted = ((owner, *result) for (owner, _), stretch in groupby(rows, itemgetter(0, 1))
+                   for result in replay([part[2:] for part in stretch], 2 * half))
+        while some := list(islice(emitted, RESULTS_PER_BATCH)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), [kind, *kinds])], [key, *fields])
+
+    stretches = _merged(parts, key, half).select(key, "stretch", "arrival", "first", "last", "n", "total")
+    out = stretches.repartition(key, "stretch").sortWithinPartitions(key, "stretch").mapInArrow(results, (
         f"`{key}` {of_key.dataType.simpleString()}, emitted_at bigint, session_start bigint, session_end bigint, n bigint, total double, "
         "replaces array<bigint>, replaced_at bigint"))
     time = lambda c: F.timestamp_micros(c)

@@ -81,6 +81,22 @@ def test_results_match_a_replay_of_every_instant(spark):
     assert len(out) > 500 and any(len(r.replaces) > 1 for r in out)
 
 
+def test_sessions_far_apart_share_batches_of_any_size(spark, capsys):
+    rows = [(d, START + dt.timedelta(seconds=5000 * i + j), START + dt.timedelta(seconds=5000 * i + j + 1), 1.0 * j)
+            for d in (None, "a", "b") for i in range(20) for j in range(i % 3 + 1)]
+    results = session_results(session_parts(spark.createDataFrame(rows, ROWS), "device_id", "temperature", GAP, LATE), "device_id", GAP)
+    results.explain()
+    # A call of its own for every lone session would cost more than the session.
+    assert "FlatMapGroups" not in capsys.readouterr().out
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = results.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((str(r.device_id), in_seconds(r)[1], r.n) for r in found) == sorted(
+        (str(d), 5000.0 * i, i % 3 + 1) for d in (None, "a", "b") for i in range(20))
+
+
 def test_a_device_that_sends_all_the_time_costs_a_row_per_bucket(spark):
     from sensorflow.streaming import corrections
     rows = [("d", START + dt.timedelta(seconds=i), START + dt.timedelta(seconds=i + (i % 7 == 0) * 900 + 2), 1.0) for i in range(20_000)]
