@@ -211,3 +211,10 @@ def test_daily_states_do_not_depend_on_the_size_of_days(spark, tmp_path, monkeyp
     first = found[0].batch_day
     assert [((r.batch_day - first).days, r.device_id, r.readings_seen) for r in found] == [
         (0, "a", 1), (1, "a", 1), (1, "b", 1), (2, "a", 51), (2, "b", 1), (2, "c", 50), (3, "a", 52), (3, "b", 1), (3, "c", 50)]
+
+
+def test_every_core_gets_a_file_of_a_range_that_is_worth_it(spark):
+    rows = spark.range(40_000)
+    landing = replay.land_in_arrival_order(rows, "id", work_path(spark, "t-files"), chunks=1)
+    landed = spark.read.parquet(landing.path)
+    assert landing.files == len(landed.inputFiles()) == min(8, spark.sparkContext.defaultParallelism) and landed.count() == 40_000
