@@ -21,6 +21,8 @@ from sensorflow import schemas
 from sensorflow.schemas import MEASURES
 
 DAY_MS = 86_400_000
+#: Bytes of a packed value.
+DOUBLE = 8
 READING_KEY = ["device_id", "timestamp", *MEASURES]
 
 
@@ -107,27 +109,31 @@ FIRED_OUT = T.StructType([T.StructField("device_id", T.StringType()),
 
 
 class ExpireOnSilence(StatefulProcessor):
-    """Holds each key's values; after ``silence_ms`` of wall-clock silence clears them and emits 'fired'."""
+    """Holds each key's values; after ``silence_ms`` of wall-clock silence clears them and emits 'fired'.
+
+    The bag takes values as they come, packed by Arrow batch, so a worker never
+    holds all that a key sends in a micro-batch.
+    """
 
     def __init__(self, silence_ms: int = 30_000):
         self.silence_ms = silence_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.bag = handle.getListState("bag", "value double")
+        self.bag = handle.getListState("bag", "packed binary")
 
     def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        values = [(float(v),) for v in batch["temperature"].dropna()]
-        if values:
-            self.bag.appendList(values)
+        for batch in rows:
+            values = batch["temperature"].dropna().to_numpy("float64")
+            if len(values):
+                self.bag.appendValue((values.tobytes(),))
         for t in self.handle.listTimers():
             self.handle.deleteTimer(t)
         self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.silence_ms)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        cleared = sum(1 for _ in self.bag.get())
+        cleared = sum(len(packed) // DOUBLE for (packed,) in self.bag.get())
         self.bag.clear()
         fired = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
         yield pd.DataFrame({"device_id": [key[0]], "fired_at": [fired], "status": ["fired"],
