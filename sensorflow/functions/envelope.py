@@ -10,10 +10,10 @@ lookup is a JVM-side path navigation with the JSON type of each value kept:
 a temperature given as the string ``"28.5"`` or as ``"n/a"`` is not a number
 and yields null, while integer literals in Float fields are numbers.
 
-``try_parse_json`` stops after the first value, so a body counts as one
-value only if it also parses as the single element of an array and as the
-single member of an object: no text after a value passes both.  An object that
-repeats a key is malformed, as a VARIANT cannot hold it.
+``try_parse_json`` stops after the first value, so a body is parsed as the
+single member of an object and must also count as the single element of an
+array: no text after a value passes both.  An object that repeats a key is
+malformed, as a VARIANT cannot hold it.
 """
 
 from __future__ import annotations
@@ -31,20 +31,11 @@ def _col(c) -> Column:
 
 
 def parse_body(body) -> Column:
-    """VARIANT of the body, or null when it is not JSON."""
-    return F.try_parse_json(_col(body))
-
-
-def is_valid_envelope(body, parsed) -> Column:
-    """True for one JSON object whose ``data`` (if any) is an array; never null."""
-    body, parsed = _col(body), _col(parsed)
-    element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    """``data`` and ``subscriptionId`` (VARIANTs) of a body that is one JSON object, else null."""
+    body = _col(body)
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    data = F.variant_get(parsed, "$.data", "variant")
-    data_ok = data.isNull() | F.try_variant_get(parsed, "$.data", "array<variant>").isNotNull()
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(parsed.isNull(), F.lit(False)).otherwise(
-        F.coalesce(is_object & data_ok & (F.size(element) == 1) & member.isNotNull(), F.lit(False)))
+    return F.when(alone, F.try_variant_get(member, "$.v", "struct<data variant, subscriptionId variant>"))
 
 
 def json_type(v) -> Column:
@@ -72,21 +63,32 @@ def attribute_value(entity, attr: str) -> Column:
 
 
 def with_envelope(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_doc`` (VARIANT), ``valid``, ``entities``, ``n_entities`` and ``subscription_id``.
+    """Add ``_doc`` (see :func:`parse_body`), ``valid``, ``entities``, ``n_entities`` and ``subscription_id``.
 
     ``entities`` is the ``data`` array (empty when absent) of valid bodies and
     null for malformed ones; so are ``n_entities`` and ``subscription_id``.
     """
     out = df.withColumn("_doc", parse_body(body))
-    out = out.withColumn("valid", is_valid_envelope(body, "_doc"))
-    arr = F.try_variant_get(F.col("_doc"), "$.data", "array<variant>")
-    out = out.withColumn(
-        "entities", F.when(F.col("valid"), F.coalesce(arr, F.array().cast("array<variant>"))))
+    arr = F.try_variant_get(F.col("_doc.data"), "$", "array<variant>")
+    out = out.withColumn("entities", F.when(F.col("_doc.data").isNotNull(), arr).when(
+        F.col("_doc").isNotNull(), F.array().cast("array<variant>")))
+    out = out.withColumn("valid", F.col("entities").isNotNull())
     return (out
-            .withColumn("n_entities", F.size("entities").cast("int"))
-            .withColumn("n_entities", F.when(F.col("valid"), F.col("n_entities")))
-            .withColumn("subscription_id", F.when(
-                F.col("valid"), json_string(F.variant_get(F.col("_doc"), "$.subscriptionId", "variant")))))
+            .withColumn("n_entities", F.when(F.col("valid"), F.size("entities").cast("int")))
+            .withColumn("subscription_id", F.when(F.col("valid"), json_string("_doc.subscriptionId"))))
+
+
+def entity_readings(doc, received_at, attr: str) -> Column:
+    """``device_id``, the numeric ``attr`` and ``event_time`` of every entity in the ``data`` of a parsed body.
+
+    Null where ``data`` is no array.  As an array to explode, it reads each entity
+    once, however many filters follow; filters on an entity's own lookups repeat these.
+    """
+    values = ", ".join(f"`{a}` struct<value variant>" for a in sorted({attr, "timestamp"}))
+    entities = F.try_variant_get(_col(doc)["data"], "$", f"array<struct<id variant, {values}>>")
+    return F.transform(entities, lambda e: F.struct(
+        json_string(e["id"]).alias("device_id"), json_number(e[attr]["value"]).alias(attr),
+        F.coalesce(epoch_seconds_to_timestamp(json_number(e["timestamp"]["value"])), _col(received_at)).alias("event_time")))
 
 
 def entity_columns(entity, received_at=None, attrs=("temperature", "pressure")) -> list[Column]:

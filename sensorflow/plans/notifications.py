@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.envelope import attribute_value, entity_columns, entity_event_time, json_type
+from sensorflow.functions.envelope import attribute_value, entity_columns, entity_event_time, entity_readings, json_type
 from sensorflow.functions.time import epoch_seconds_to_timestamp, hour_start, micros, utc_day
 from sensorflow.operators.aggregates import ratio_or_nan
 from sensorflow.operators.sessions import count_of, session_agg, sum_of
@@ -127,10 +127,8 @@ def notification_latency_quantiles(spark: SparkSession, tables_dir: str,
 
 def notification_readings(p: DataFrame) -> DataFrame:
     """Every entity with a string id and a numeric temperature, as a timed reading."""
-    e = all_entities(p).select(
-        "note_id", "received_at", "pos", *entity_columns("_e"),
-        entity_event_time("_e", "received_at").alias("event_time"))
-    return e.where(F.col("device_id").isNotNull() & F.col("temperature").isNotNull())
+    e = p.select("note_id", "received_at", F.posexplode_outer(entity_readings("_doc", "received_at", "temperature")).alias("pos", "_e"))
+    return e.select("note_id", "received_at", "pos", "_e.*").where(F.col("device_id").isNotNull() & F.col("temperature").isNotNull())
 
 
 def notification_session_means(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime as dt
+import io
 import math
 import re
 
@@ -12,7 +15,7 @@ from sensorflow.functions.parsing import strict_double, strict_long
 from sensorflow.functions.text import plain_decimal, report_sentence
 from sensorflow.plans import reports
 from sensorflow.plans.recipes import conform
-from sensorflow.plans.notifications import first_entities, all_entities
+from sensorflow.plans.notifications import first_entities, all_entities, notification_readings
 from tests.oracle import duck
 
 
@@ -92,6 +95,22 @@ def test_first_and_all_entities(parsed):
     assert (3, 1, "R2", 31.5) in allrows and (3, 0, "R1", 30.0) in allrows
 
 
+def test_readings_of_all_entities_parse_a_body_once(spark):
+    start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    # A body made up for the test: entities without a usable id or temperature, and one without a time.
+    odd = ('{"data":[1,null,{"id":7,"temperature":{"value":1}},{"id":"a","temperature":5},{"id":"b","temperature":{"value":"2"}},'
+           '{"id":"c","temperature":{"value":3},"timestamp":{"value":1714521600.5}},{"id":"d","temperature":{"value":4.5},"timestamp":{"value":null}}]}')
+    rows = [(i, start, b) for i, b, _, _ in BODIES] + [(20, start, odd)]
+    notes = spark.createDataFrame(rows, "note_id long, received_at timestamp, body string")
+    readings = notification_readings(with_envelope(notes, "body")).where("received_at <= event_time")
+    found = sorted((r.note_id, r.pos, r.device_id, r.temperature, r.event_time.timestamp() - start.timestamp()) for r in readings.collect())
+    assert found == [(1, 0, "R1", 30.0, 0), (3, 0, "R1", 30.0, 0), (3, 1, "R2", 31.5, 0), (20, 5, "c", 3.0, 0.5), (20, 6, "d", 4.5, 0)]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        readings.explain()
+    conditions = [line for line in plan.getvalue().splitlines() if "Filter" in line]
+    assert plan.getvalue().count("parseJson") == 1 and not any("variant_get" in line for line in conditions)
+
+
 def test_conform_recipe_lines(spark):
     # Recipe lines made up for the test, including unreadable quantities and costs.
     rows = [(1, "pie", "strawberry", "3", "1.5"), (2, "muffin", "blueberry", " 2 ", "2.0"),
