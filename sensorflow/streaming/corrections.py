@@ -1,7 +1,8 @@
 """Every result that gap sessions give over time: first ones, corrections and what they replace.
 
-A stream of readings only adds *parts* to a log: per key, half-gap bucket and
-arrival time, the first and last event time and the sums (:func:`session_parts`).
+A stream of readings only adds *parts* to a log: in a key's half-gap bucket, what
+arrived at one time, with the first and last event time and the sums
+(:func:`session_parts`, which :func:`joined_parts` makes few).
 :func:`session_results` replays the arrivals and says what was known at each
 instant.  Its rows depend on the log alone, so the cut into micro-batches, a
 stop or a batch that runs again change nothing.
@@ -23,7 +24,7 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -44,14 +45,30 @@ def parts_schema(key: T.StructField) -> T.StructType:
 
 
 def session_parts(readings: DataFrame, key: str, value: str, gap_s: float, lateness_s: float) -> DataFrame:
-    """Readings that arrive at most ``gap_s + lateness_s`` after their ``event_time``, merged where they arrive together."""
+    """Readings that arrive at most ``gap_s + lateness_s`` after their ``event_time``, each a part of its own."""
     event, arrival = micros("event_time"), micros("received_at")
     late = int((gap_s + lateness_s) * MICROS)
-    timed = readings.where(event.isNotNull() & (arrival <= event + F.lit(late))).select(
-        key, value, event.alias("_t"), arrival.alias("arrival"), F.floor(event / F.lit(_half(gap_s))).alias("bucket"))
-    return timed.groupBy(key, "bucket", "arrival").agg(
-        F.min("_t").alias("first"), F.max("_t").alias("last"), F.count(value).alias("n"),
-        F.coalesce(F.sum(value), F.lit(0.0)).alias("total")).select(key, *_LONGS, "total")
+    return readings.where(event.isNotNull() & (arrival <= event + F.lit(late))).select(
+        key, F.floor(event / F.lit(_half(gap_s))).alias("bucket"), arrival.alias("arrival"), event.alias("first"), event.alias("last"),
+        F.when(F.col(value).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("n"), F.coalesce(value, F.lit(0.0)).alias("total"))
+
+
+def joined_parts(parts: DataFrame, key: str, gap_s: float) -> DataFrame:
+    """Fewer parts with the same results, whatever other parts there are.
+
+    No session with readings of a bucket ends until a gap after the bucket's start.
+    What arrives by then only tells since when the bucket has had a reading close
+    enough to an earlier session, so a part joins one that starts no later and arrived no later.
+    """
+    by_time = Window.partitionBy(key, "bucket").orderBy("first", "arrival").rowsBetween(Window.unboundedPreceding, 0)
+    in_time = F.col("arrival") <= (F.col("bucket") + 2) * F.lit(_half(gap_s))
+    since = F.when(in_time, F.min(F.when(in_time, F.col("arrival"))).over(by_time)).otherwise(F.col("arrival"))
+    return parts.withColumn("_since", since).groupBy(key, "bucket", F.col("_since").alias("arrival")).agg(*_summed()).select(
+        key, *_LONGS, "total")
+
+
+def _summed() -> list[Column]:
+    return [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("total").alias("total")]
 
 
 def _half(gap_s: float) -> int:
@@ -61,6 +78,8 @@ def _half(gap_s: float) -> int:
 def _merged(parts: DataFrame, key: str, half: int) -> DataFrame:
     """Fewer parts with the same results, and ``stretch``, which tells apart buckets that no session joins."""
     by_time = Window.partitionBy(key).orderBy("bucket")
+    # Last bucket first: a frame that runs to the end of a key is summed anew for every row.
+    from_here_on = Window.partitionBy(key).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, 0)
     buckets = parts.groupBy(key, "bucket").agg(F.min("arrival").alias("earliest"))
     at = lambda column, step: F.lead(column, step).over(by_time) if step > 0 else F.lag(column, -step).over(by_time)
     buckets = buckets.withColumn("open", ~F.coalesce(
@@ -69,12 +88,12 @@ def _merged(parts: DataFrame, key: str, half: int) -> DataFrame:
     buckets = buckets.select(
         F.col(key).alias("_key"), F.col("bucket").alias("_bucket"), "earliest",
         F.sum(F.when(F.col("bucket") - at("bucket", -1) > 2, 1).otherwise(0)).over(by_time).alias("stretch"),
-        (F.min(F.when(F.col("open"), F.col("bucket"))).over(by_time.rowsBetween(0, Window.unboundedFollowing)) * F.lit(half)
+        (F.min(F.when(F.col("open"), F.col("bucket"))).over(from_here_on) * F.lit(half)
          + F.lit(2 * half)).alias("settled"), (ends_before(1) | ends_before(2)).alias("exact"))
     together = ~F.col("exact") & (F.col("arrival") <= F.col("settled"))
     return (parts.join(buckets, parts[key].eqNullSafe(F.col("_key")) & (F.col("bucket") == F.col("_bucket")))
             .groupBy(key, "stretch", "bucket", F.when(together, F.col("earliest")).otherwise(F.col("arrival")).alias("arrival"))
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("total").alias("total")))
+            .agg(*_summed()))
 
 
 class _Session:
@@ -91,12 +110,34 @@ class _Session:
         self.results += other.results
 
 
+def _ends_once(parts: list[tuple[int, int, int, int, float]], gap: int) -> bool:
+    """Whether parts, in order of their first times, make one session that nothing reaches after an end of it."""
+    return max(part[0] for part in parts) <= parts[-1][2] + gap and all(
+        later[1] - part[2] < gap and later[0] <= part[2] + gap for part, later in pairwise(parts))
+
+
 def replay(parts: list[tuple[int, int, int, int, float]], gap: int) -> list[list]:
     """What is emitted as ``(arrival, first, last, n, total)`` come in.
 
     Rows of emission time, session start and end, n, total, the starts of the
     results that it replaces, and the time at which it is replaced itself, or None.
     """
+    parts, out, start = sorted(parts, key=itemgetter(1)), [], 0
+    last = parts[0][2]
+    for i, part in enumerate(parts):
+        # Parts on both sides of a gap that nothing ever fills have no bearing on each other.
+        if part[1] - last >= gap:
+            out += _replay_joined(parts[start:i], gap)
+            start = i
+        last = max(last, part[2])
+    return out + _replay_joined(parts[start:], gap)
+
+
+def _replay_joined(parts: list[tuple[int, int, int, int, float]], gap: int) -> list[list]:
+    """:func:`replay` of parts, in order of their first times, that share a session in the end."""
+    if _ends_once(parts, gap):
+        end = max(part[2] for part in parts) + gap
+        return [[end, parts[0][1], end, sum(part[3] for part in parts), sum(part[4] for part in parts), [], None]]
     parts, sessions, ends, out, i = sorted(parts), [], [], [], 0
     while i < len(parts) or ends:
         now = min([part[0] for part in parts[i:i + 1]] + [end for end, _ in ends[:1]])
@@ -148,7 +189,7 @@ def session_results(parts: DataFrame, key: str, gap_s: float) -> DataFrame:
         if (first := next(batches, None)) is None:
             return
         kind, batches = first.schema.field(0).type, chain([first], batches)
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), *(c.to_numpy().tolist() for c in batch.columns[1:])))
         emitted = ((owner, *result) for (owner, _), stretch in groupby(rows, itemgetter(0, 1))
                    for result in replay([part[2:] for part in stretch], 2 * half))
         while some := list(islice(emitted, RESULTS_PER_BATCH)):

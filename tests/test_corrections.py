@@ -11,7 +11,7 @@ import pytest
 from sensorflow import schemas
 from sensorflow.plans import streams
 from sensorflow.streaming import sinks
-from sensorflow.streaming.corrections import session_parts, session_results
+from sensorflow.streaming.corrections import joined_parts, session_parts, session_results
 from tests.test_resumed_jobs import stop_after_a_batch
 
 GAP, LATE = 600, 86_400
@@ -81,6 +81,26 @@ def test_results_match_a_replay_of_every_instant(spark):
     assert len(out) > 500 and any(len(r.replaces) > 1 for r in out)
 
 
+def test_joined_parts_are_few_and_give_the_same_results(spark, capsys):
+    devices = made_readings()
+    at = lambda s: START + dt.timedelta(seconds=s)
+    rows = [(d, at(t), at(a), v) for d, readings in devices.items() for t, a, v in readings]
+    random.Random(3).shuffle(rows)
+    log = None  # as a stream writes it: parts are joined in each of three batches
+    for i in range(3):
+        parts = joined_parts(session_parts(spark.createDataFrame(rows[i::3], ROWS), "device_id", "temperature", GAP, LATE), "device_id", GAP)
+        log = parts if log is None else log.unionByName(parts)
+    results = session_results(log, "device_id", GAP)
+    results.explain()
+    # Such a frame is read to its end for each of its rows.
+    assert "unboundedfollowing" not in capsys.readouterr().out
+    out = results.collect()
+    for device, of_device in devices.items():
+        assert comparable([in_seconds(r) for r in out if r.device_id == device]) == comparable(brute_force_results(of_device)), device
+    steady = spark.createDataFrame([("d", at(i), at(i + 2), 1.0) for i in range(6000)], ROWS)
+    assert joined_parts(session_parts(steady, "device_id", "temperature", GAP, LATE), "device_id", GAP).count() == 20
+
+
 def test_sessions_far_apart_share_batches_of_any_size(spark, capsys):
     rows = [(d, START + dt.timedelta(seconds=5000 * i + j), START + dt.timedelta(seconds=5000 * i + j + 1), 1.0 * j)
             for d in (None, "a", "b") for i in range(20) for j in range(i % 3 + 1)]
