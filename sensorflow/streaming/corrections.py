@@ -60,11 +60,12 @@ def joined_parts(parts: DataFrame, key: str, gap_s: float) -> DataFrame:
     What arrives by then only tells since when the bucket has had a reading close
     enough to an earlier session, so a part joins one that starts no later and arrived no later.
     """
-    by_time = Window.partitionBy(key, "bucket").orderBy("first", "arrival").rowsBetween(Window.unboundedPreceding, 0)
+    # Keys often begin alike; numbers as a first sort column spare comparing them.
+    by_time = Window.partitionBy("_hash", key, "bucket").orderBy("first", "arrival").rowsBetween(Window.unboundedPreceding, 0)
     in_time = F.col("arrival") <= (F.col("bucket") + 2) * F.lit(_half(gap_s))
     since = F.when(in_time, F.min(F.when(in_time, F.col("arrival"))).over(by_time)).otherwise(F.col("arrival"))
-    return parts.withColumn("_since", since).groupBy(key, "bucket", F.col("_since").alias("arrival")).agg(*_summed()).select(
-        key, *_LONGS, "total")
+    hashed = parts.withColumn("_hash", F.xxhash64(key, "bucket")).withColumn("_since", since)
+    return hashed.groupBy("_hash", key, "bucket", F.col("_since").alias("arrival")).agg(*_summed()).select(key, *_LONGS, "total")
 
 
 def _summed() -> list[Column]:
@@ -77,17 +78,17 @@ def _half(gap_s: float) -> int:
 
 def _merged(parts: DataFrame, key: str, half: int) -> DataFrame:
     """Fewer parts with the same results, and ``stretch``, which tells apart buckets that no session joins."""
-    by_time = Window.partitionBy(key).orderBy("bucket")
-    # Last bucket first: a frame that runs to the end of a key is summed anew for every row.
-    from_here_on = Window.partitionBy(key).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, 0)
+    # Last bucket first: a frame that runs to the end of a key is read to its end for every row.
+    backwards = Window.partitionBy(key).orderBy(F.desc("bucket"))
+    from_here_on = backwards.rowsBetween(Window.unboundedPreceding, 0)
     buckets = parts.groupBy(key, "bucket").agg(F.min("arrival").alias("earliest"))
-    at = lambda column, step: F.lead(column, step).over(by_time) if step > 0 else F.lag(column, -step).over(by_time)
+    at = lambda column, step: F.lag(column, step).over(backwards) if step > 0 else F.lead(column, -step).over(backwards)
     buckets = buckets.withColumn("open", ~F.coalesce(
         (at("bucket", 1) == F.col("bucket") + 1) & (at("earliest", 1) <= (F.col("bucket") + 2) * F.lit(half)), F.lit(False)))
     ends_before = lambda step: F.coalesce((at("bucket", -step) == F.col("bucket") - 2) & at("open", -step), F.lit(False))
     buckets = buckets.select(
         F.col(key).alias("_key"), F.col("bucket").alias("_bucket"), "earliest",
-        F.sum(F.when(F.col("bucket") - at("bucket", -1) > 2, 1).otherwise(0)).over(by_time).alias("stretch"),
+        F.sum(F.when(at("bucket", 1) - F.col("bucket") > 2, 1).otherwise(0)).over(from_here_on).alias("stretch"),
         (F.min(F.when(F.col("open"), F.col("bucket"))).over(from_here_on) * F.lit(half)
          + F.lit(2 * half)).alias("settled"), (ends_before(1) | ends_before(2)).alias("exact"))
     together = ~F.col("exact") & (F.col("arrival") <= F.col("settled"))
@@ -196,7 +197,7 @@ def session_results(parts: DataFrame, key: str, gap_s: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), [kind, *kinds])], [key, *fields])
 
     stretches = _merged(parts, key, half).select(key, "stretch", "arrival", "first", "last", "n", "total")
-    out = stretches.repartition(key, "stretch").sortWithinPartitions(key, "stretch").mapInArrow(results, (
+    out = stretches.repartition(key, "stretch").sortWithinPartitions(F.xxhash64(key, "stretch"), key, "stretch").mapInArrow(results, (
         f"`{key}` {of_key.dataType.simpleString()}, emitted_at bigint, session_start bigint, session_end bigint, n bigint, total double, "
         "replaces array<bigint>, replaced_at bigint"))
     time = lambda c: F.timestamp_micros(c)
